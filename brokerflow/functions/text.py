@@ -21,7 +21,7 @@ def request_list(s: Column) -> Column:
     Empty items stay as the member "" while an empty text is an empty list.
     Returns array<struct<pos int, member string>> with 1-based positions.
     """
-    items = F.transform(F.split(s, ",", -1), lambda x: F.upper(F.trim(x)))
+    items = F.transform(F.split(s, ",", -1), lambda x: F.upper(F.regexp_replace(x, r"^\s+|\s+$", "")))
     items = F.when(s == "", F.array().cast("array<string>")).otherwise(items)
     uniq = F.array_distinct(items)
     return F.transform(uniq, lambda m, i: F.struct((i + 1).alias("pos"), m.alias("member")))

@@ -84,3 +84,30 @@ def merge_symbols(stored: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(in_batch, F.greatest("s.last_seen", "b.hi")).otherwise(F.col("s.last_seen")).alias("last_seen"),
         F.when(in_batch, F.lit(True)).otherwise(F.col("s.is_active")).alias("is_active"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+UPSERT_BROKERS_SQL = """
+SELECT code, first(name ORDER BY updated_at DESC, name DESC) AS name, max(updated_at) AS updated_at
+FROM broker_roster GROUP BY code
+"""
+
+LIST_BROKERS_SQL = f"""
+SELECT code, name, CAST(row_number() OVER (ORDER BY code) AS INTEGER) AS position FROM ({UPSERT_BROKERS_SQL})
+"""
+
+SEARCH_BROKERS_SQL = f"""
+SELECT code, name FROM ({UPSERT_BROKERS_SQL})
+WHERE contains(lower(code), 'ka') OR contains(lower(name), 'ka')
+"""
+
+SEARCH_SYMBOLS_SQL = """
+SELECT symbol, company_name FROM symbol_master WHERE contains(upper(symbol), 'KA')
+"""
+
+LIST_TICKERS_SQL = """
+SELECT symbol, company_name, last_seen, CAST(position AS INTEGER) AS position
+FROM (SELECT *, row_number() OVER (ORDER BY symbol) AS position FROM symbol_master WHERE is_active)
+WHERE position <= 100
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from brokerflow.functions.measures import fact_state, weighted_price
 from brokerflow.operators.periods import fact_dates, newest_dates
-from brokerflow.operators.runs import latest_success
+from brokerflow.operators.rollups import BROKER_ROLLUP_SQL
+from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
 from brokerflow.schemas import MEASURES, MONEY
 
 MOVER_LISTS = (("top_netval_5d", 5), ("top_netval_month", 30))
@@ -151,3 +152,67 @@ def top_brokers(broker_rollup: DataFrame, brokers: DataFrame, top_n: int = 50) -
         .where(F.col("rank") <= top_n)
         .select("period", "rank", "broker_code", "broker_name", "total_netval", "total_bval", "total_sval")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+TOP_MOVERS_SQL = f"""
+WITH runs AS ({RUN_LOG_SQL}),
+ranked AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date DESC) AS r
+           FROM (SELECT DISTINCT trade_date FROM trade_facts)),
+lists AS (SELECT * FROM (VALUES ('top_netval_5d', 5), ('top_netval_month', 30)) AS t(insight_type, days)),
+w AS (SELECT l.insight_type, ranked.trade_date FROM lists l JOIN ranked ON ranked.r <= l.days),
+g AS (
+  SELECT w.insight_type, f.symbol, f.broker_code,
+         CAST(sum(f.netval) AS DECIMAL(15,4)) AS netval,
+         CAST(sum(f.bval) AS DECIMAL(15,4)) AS bval,
+         CAST(sum(f.sval) AS DECIMAL(15,4)) AS sval,
+         CAST(CASE WHEN coalesce(sum(CASE WHEN f.bavg > 0 THEN f.bval::DOUBLE / f.bavg::DOUBLE END), 0) = 0 THEN 0
+              ELSE sum(f.bval)::DOUBLE / sum(CASE WHEN f.bavg > 0 THEN f.bval::DOUBLE / f.bavg::DOUBLE END) END
+              AS DECIMAL(15,4)) AS bavg,
+         CAST(CASE WHEN coalesce(sum(CASE WHEN f.savg > 0 THEN f.sval::DOUBLE / f.savg::DOUBLE END), 0) = 0 THEN 0
+              ELSE sum(f.sval)::DOUBLE / sum(CASE WHEN f.savg > 0 THEN f.sval::DOUBLE / f.savg::DOUBLE END) END
+              AS DECIMAL(15,4)) AS savg
+  FROM trade_facts f JOIN w USING (trade_date)
+  GROUP BY w.insight_type, f.symbol, f.broker_code
+),
+k AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY insight_type
+                                    ORDER BY netval DESC NULLS FIRST, symbol, broker_code) AS INTEGER) AS rank
+  FROM g
+)
+SELECT (SELECT max(crawl_date) FROM runs WHERE status = 'success') AS insight_date,
+       insight_type, rank, symbol, broker_code, netval, bval, sval, bavg, savg
+FROM k
+WHERE rank <= 20 AND (SELECT max(crawl_date) FROM runs WHERE status = 'success') IS NOT NULL
+"""
+
+BROKERS_SQL = """
+SELECT code, first(name ORDER BY updated_at DESC, name DESC) AS name, max(updated_at) AS updated_at
+FROM broker_roster GROUP BY code
+"""
+
+LATEST_INSIGHTS_SQL = f"""
+WITH m AS ({TOP_MOVERS_SQL}), b AS ({BROKERS_SQL}),
+p AS (SELECT * FROM (VALUES ('today', 'top_netval_5d'), ('2d', 'top_netval_5d'), ('3d', 'top_netval_5d'),
+        ('5d', 'top_netval_5d'), ('10d', 'top_netval_month'), ('20d', 'top_netval_month'),
+        ('60d', 'top_netval_month')) AS t(period, insight_type)),
+n AS (
+  SELECT p.period, m.rank, m.symbol, m.broker_code, b.name AS broker_name,
+         CAST(coalesce(m.netval, 0) AS DECIMAL(15,4)) AS netval, CAST(coalesce(m.bval, 0) AS DECIMAL(15,4)) AS bval,
+         CAST(coalesce(m.sval, 0) AS DECIMAL(15,4)) AS sval, CAST(coalesce(m.bavg, 0) AS DECIMAL(15,4)) AS bavg,
+         CAST(coalesce(m.savg, 0) AS DECIMAL(15,4)) AS savg,
+         row_number() OVER (PARTITION BY p.period ORDER BY m.rank) AS k
+  FROM m JOIN b ON b.code = m.broker_code JOIN p USING (insight_type)
+)
+SELECT period, rank, symbol, broker_code, broker_name, netval, bval, sval, bavg, savg FROM n WHERE k <= 20
+"""
+
+TOP_BROKERS_SQL = f"""
+WITH r AS ({BROKER_ROLLUP_SQL}), b AS ({BROKERS_SQL}),
+k AS (SELECT r.period, r.broker_code, b.name AS broker_name, r.total_netval, r.total_bval, r.total_sval,
+             CAST(row_number() OVER (PARTITION BY r.period ORDER BY abs(r.total_netval) DESC, r.broker_code)
+                  AS INTEGER) AS rank
+      FROM r JOIN b ON b.code = r.broker_code)
+SELECT period, rank, broker_code, broker_name, total_netval, total_bval, total_sval FROM k WHERE rank <= 50
+"""

@@ -17,7 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerflow.operators.runs import latest_success
+from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
 
 STANDARD_PERIODS = ("today", "2d", "3d", "5d", "10d", "20d", "60d")
 """Dashboard period labels."""
@@ -122,7 +122,8 @@ def facts_in_periods(facts: DataFrame, windows: DataFrame) -> DataFrame:
 
 def scan_trades(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Fact rows of a list of dates (a one-column ``trade_date`` frame)."""
-    return facts.join(F.broadcast(dates.select("trade_date").distinct()), "trade_date", "left_semi")
+    wanted = F.broadcast(dates.select("trade_date").distinct())
+    return facts.join(wanted, "trade_date", "left_semi").select(*facts.columns)
 
 
 def calendar_period_filter(facts: DataFrame, as_of: Column) -> DataFrame:
@@ -150,3 +151,60 @@ def calendar_period_filter(facts: DataFrame, as_of: Column) -> DataFrame:
     wide = facts.agg(*aggs)
     stack = ", ".join(f"'{n}', `{n}__n`, `{n}__lo`, `{n}__hi`" for n in windows)
     return wide.selectExpr(f"stack({len(windows)}, {stack}) as (period, row_count, first_date, last_date)")
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+_STANDARD_DAYS_SQL = """
+SELECT * FROM (VALUES ('today', 1), ('2d', 2), ('3d', 3), ('5d', 5), ('10d', 10), ('20d', 20), ('60d', 60))
+  AS t(period, days)
+"""
+
+TRADE_DATE_COUNT_SQL = """
+SELECT count(DISTINCT trade_date) AS date_count FROM trade_facts
+"""
+
+PERIOD_DATES_SQL = f"""
+WITH runs AS ({RUN_LOG_SQL}),
+ranked AS (
+  SELECT trade_date, row_number() OVER (ORDER BY trade_date DESC) AS rank
+  FROM (SELECT DISTINCT trade_date FROM trade_facts)
+),
+labels AS ({_STANDARD_DAYS_SQL})
+SELECT l.period, r.trade_date, CAST(r.rank AS INTEGER) AS rank
+FROM labels l JOIN ranked r ON r.rank <= l.days
+WHERE l.period <> 'today'
+UNION ALL
+SELECT 'today', latest, 1
+FROM (SELECT max(crawl_date) AS latest FROM runs WHERE status = 'success')
+WHERE latest IS NOT NULL
+"""
+
+ELIGIBLE_PERIODS_SQL = f"""
+WITH pd AS ({PERIOD_DATES_SQL}),
+labels AS ({_STANDARD_DAYS_SQL}),
+b AS (SELECT period, min(trade_date) AS period_start, max(trade_date) AS period_end, count(*) AS n
+      FROM pd GROUP BY period)
+SELECT b.period, CAST(l.days AS INTEGER) AS days, b.period_start, b.period_end, CAST(b.n AS INTEGER) AS date_count
+FROM b JOIN labels l USING (period)
+WHERE b.period = 'today' OR l.days <= (SELECT count(DISTINCT trade_date) FROM trade_facts)
+"""
+
+SCAN_TRADES_SQL = f"""
+SELECT * FROM trade_facts
+WHERE trade_date IN (SELECT trade_date FROM ({PERIOD_DATES_SQL}) WHERE period = '5d')
+"""
+
+CALENDAR_PERIOD_FILTER_SQL = """
+WITH w AS (
+  SELECT * FROM (VALUES
+    ('today', DATE '2026-06-19', DATE '2026-06-19'),
+    ('week', DATE '2026-06-19' - INTERVAL 7 DAY, DATE '2026-06-19'),
+    ('month', DATE '2026-06-19' - INTERVAL 30 DAY, DATE '2026-06-19'),
+    ('ytd', DATE '2026-01-01', DATE '2026-06-19'),
+    ('all', DATE '0001-01-01', DATE '9999-12-31')) AS t(period, lo, hi)
+)
+SELECT w.period, count(f.trade_date) AS row_count, min(f.trade_date) AS first_date, max(f.trade_date) AS last_date
+FROM w LEFT JOIN trade_facts f ON f.trade_date BETWEEN CAST(w.lo AS DATE) AND CAST(w.hi AS DATE)
+GROUP BY w.period
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brokerflow.functions.text import request_list
 from brokerflow.operators.periods import STANDARD_PERIODS
+from brokerflow.operators.rollups import PAIR_ROLLUP_SQL
 from brokerflow.schemas import GRAND, TOTAL
 
 METRICS = {"netval": "netval_sum", "bval": "bval_sum", "sval": "sval_sum"}
@@ -121,3 +122,64 @@ def pivot_totals(matrix: DataFrame) -> DataFrame:
         .alias("member"),
         F.coalesce("t", F.lit(0)).cast(GRAND).alias("total"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+_REQUEST_MEMBERS_SQL = """
+WITH req AS (
+  SELECT request_id, coalesce(period, '5d') AS period, coalesce(metric, 'netval') AS metric,
+         CASE WHEN broker_codes = '' THEN [] ELSE string_split(broker_codes, ',') END AS bl,
+         CASE WHEN symbols = '' THEN [] ELSE string_split(symbols, ',') END AS sl
+  FROM pivot_requests
+),
+items AS (
+  SELECT request_id, period, metric, 'b' AS axis, i, upper(regexp_replace(bl[i], '^\\s+|\\s+$', '', 'g')) AS member
+  FROM req, (SELECT unnest(range(1, len(bl) + 1)) AS i)
+  UNION ALL
+  SELECT request_id, period, metric, 's', i, upper(regexp_replace(sl[i], '^\\s+|\\s+$', '', 'g'))
+  FROM req, (SELECT unnest(range(1, len(sl) + 1)) AS i)
+),
+firsts AS (
+  SELECT request_id, period, metric, axis, member, min(i) AS first_i FROM items GROUP BY ALL
+),
+members AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY request_id, axis ORDER BY first_i) AS INTEGER) AS pos FROM firsts
+),
+valid AS (
+  SELECT request_id FROM members
+  WHERE period IN ('today', '2d', '3d', '5d', '10d', '20d', '60d') AND metric IN ('netval', 'bval', 'sval')
+  GROUP BY request_id HAVING count(*) FILTER (WHERE axis = 'b') > 0 AND count(*) FILTER (WHERE axis = 's') > 0
+)
+SELECT m.* FROM members m JOIN valid USING (request_id)
+"""
+
+_CELLS_SQL = f"""
+WITH m AS ({_REQUEST_MEMBERS_SQL}), p AS ({PAIR_ROLLUP_SQL})
+SELECT b.request_id, b.pos AS broker_pos, s.pos AS symbol_pos, b.member AS broker_code, s.member AS symbol,
+       CAST(CASE b.metric WHEN 'netval' THEN p.netval_sum WHEN 'bval' THEN p.bval_sum ELSE p.sval_sum END
+            AS DECIMAL(18,4)) AS value,
+       p.period IS NOT NULL AS present
+FROM m b JOIN m s ON s.request_id = b.request_id AND b.axis = 'b' AND s.axis = 's'
+LEFT JOIN p ON p.period = b.period AND p.broker_code = b.member AND p.symbol = s.member
+"""
+
+PIVOT_MATRIX_SQL = f"""
+SELECT request_id, broker_pos, symbol_pos, broker_code, symbol, value FROM ({_CELLS_SQL})
+"""
+
+SELECT_PAIRS_SQL = f"""
+SELECT request_id, broker_code, symbol, value FROM ({_CELLS_SQL}) WHERE present
+"""
+
+PIVOT_TOTALS_SQL = f"""
+WITH c AS ({PIVOT_MATRIX_SQL})
+SELECT request_id, 'broker' AS axis, broker_pos AS position, broker_code AS member,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(28,4)) AS total
+FROM c GROUP BY request_id, broker_pos, broker_code
+UNION ALL
+SELECT request_id, 'symbol', symbol_pos, symbol, CAST(coalesce(sum(value), 0) AS DECIMAL(28,4)) FROM c
+GROUP BY request_id, symbol_pos, symbol
+UNION ALL
+SELECT request_id, 'all', 0, NULL, CAST(coalesce(sum(value), 0) AS DECIMAL(28,4)) FROM c GROUP BY request_id
+"""

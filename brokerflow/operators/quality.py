@@ -92,3 +92,11 @@ def duplicate_keys(legacy: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") > 1)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+DUPLICATE_KEYS_SQL = """
+SELECT broker_code, symbol, trade_date, count(*) AS row_count
+FROM legacy_trades GROUP BY broker_code, symbol, trade_date HAVING count(*) > 1
+"""

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerflow.functions.measures import fact_state, merge_state, share_pct, total, weighted_price
-from brokerflow.operators.periods import facts_in_periods, period_windows
-from brokerflow.operators.runs import latest_success
+from brokerflow.operators.periods import ELIGIBLE_PERIODS_SQL, PERIOD_DATES_SQL, facts_in_periods, period_windows
+from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
 from brokerflow.schemas import GRAND
 
 GRAIN_KEYS = {
@@ -162,3 +162,74 @@ def rollup_counts(grains: dict[str, DataFrame], eligible: DataFrame) -> DataFram
         *[F.coalesce(f"{g}_rows", F.lit(0)).cast("bigint").alias(f"{g}_rows") for g in ("broker", "ticker", "pair")],
     )
 
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+
+def _rollup_sql(keys: str, sums: tuple[str, str, str], count: bool) -> str:
+    net, buy, sell = sums
+    price = (
+        "CAST(CASE WHEN coalesce(sum(CASE WHEN f.{p} > 0 THEN f.{v}::DOUBLE / f.{p}::DOUBLE END), 0) = 0 THEN 0 "
+        "ELSE sum(f.{v})::DOUBLE / sum(CASE WHEN f.{p} > 0 THEN f.{v}::DOUBLE / f.{p}::DOUBLE END) END "
+        "AS DECIMAL(15,4))"
+    )
+    return f"""
+WITH ep AS ({ELIGIBLE_PERIODS_SQL}),
+pd AS ({PERIOD_DATES_SQL}),
+w AS (SELECT pd.period, pd.trade_date, ep.period_start, ep.period_end FROM pd JOIN ep USING (period))
+SELECT w.period, {keys}, w.period_start, w.period_end,
+       CAST(coalesce(sum(f.netval), 0) AS DECIMAL(18,4)) AS {net},
+       CAST(coalesce(sum(f.bval), 0) AS DECIMAL(18,4)) AS {buy},
+       CAST(coalesce(sum(f.sval), 0) AS DECIMAL(18,4)) AS {sell},
+       {price.format(v="bval", p="bavg")} AS weighted_bavg,
+       {price.format(v="sval", p="savg")} AS weighted_savg
+       {", count(*) AS trade_count" if count else ""}
+FROM trade_facts f JOIN w USING (trade_date)
+GROUP BY w.period, {keys}, w.period_start, w.period_end
+"""
+
+
+BROKER_ROLLUP_SQL = _rollup_sql("f.broker_code", ("total_netval", "total_bval", "total_sval"), True)
+TICKER_ROLLUP_SQL = _rollup_sql("f.symbol", ("total_netval", "total_bval", "total_sval"), True)
+PAIR_ROLLUP_SQL = _rollup_sql("f.broker_code, f.symbol", ("netval_sum", "bval_sum", "sval_sum"), False)
+
+PAIR_SHARE_SQL = f"""
+WITH p AS ({PAIR_ROLLUP_SQL}), t AS ({TICKER_ROLLUP_SQL})
+SELECT p.*,
+       CAST(CASE WHEN t.total_bval + t.total_sval = 0 THEN NULL
+            ELSE ((p.bval_sum + p.sval_sum) * 100)::DOUBLE / (t.total_bval + t.total_sval)::DOUBLE END
+            AS DECIMAL(8,4)) AS pct_of_symbol_volume
+FROM p LEFT JOIN t USING (period, symbol)
+"""
+
+SHARE_OF_VOLUME_SQL = f"""
+SELECT period, broker_code, symbol, pct_of_symbol_volume FROM ({PAIR_SHARE_SQL})
+"""
+
+DAILY_TOTALS_SQL = f"""
+WITH d AS (
+  SELECT trade_date FROM trade_facts
+  UNION
+  SELECT max(crawl_date) FROM ({RUN_LOG_SQL}) WHERE status = 'success' HAVING max(crawl_date) IS NOT NULL
+)
+SELECT d.trade_date,
+       CAST(coalesce(sum(f.bval), 0) AS DECIMAL(18,4)) AS total_market_bval,
+       CAST(coalesce(sum(f.sval), 0) AS DECIMAL(18,4)) AS total_market_sval,
+       CAST(coalesce(sum(f.bval + f.sval), 0) AS DECIMAL(18,4)) AS total_market_volume,
+       count(DISTINCT f.symbol) AS active_symbols,
+       count(DISTINCT f.broker_code) AS active_brokers
+FROM d LEFT JOIN trade_facts f USING (trade_date)
+GROUP BY d.trade_date
+"""
+
+MARKET_STATS_SQL = f"""
+WITH ep AS ({ELIGIBLE_PERIODS_SQL}), b AS ({BROKER_ROLLUP_SQL})
+SELECT ep.period,
+       CASE WHEN ep.period_start = ep.period_end THEN strftime(ep.period_start, '%Y-%m-%d')
+            ELSE strftime(ep.period_start, '%Y-%m-%d') || ' to ' || strftime(ep.period_end, '%Y-%m-%d') END AS date_label,
+       CAST(sum(b.total_bval) AS DECIMAL(28,4)) AS total_bval,
+       CAST(sum(b.total_sval) AS DECIMAL(28,4)) AS total_sval
+FROM ep LEFT JOIN b USING (period)
+GROUP BY ep.period, ep.period_start, ep.period_end
+"""

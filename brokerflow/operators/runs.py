@@ -63,3 +63,42 @@ def pending_dates(payloads: DataFrame, runs: DataFrame) -> DataFrame:
     landed = payloads.select(F.try_to_date(F.col("crawl_date"), "yyyy-MM-dd").alias("crawl_date")).distinct()
     done = successful_runs(runs).select("crawl_date")
     return landed.where(F.col("crawl_date").isNotNull()).join(done, "crawl_date", "left_anti")
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+RUN_LOG_SQL = """
+SELECT run_id,
+       max(crawl_date) AS crawl_date,
+       min(event_time) FILTER (WHERE status = 'running') AS crawl_start,
+       max(event_time) FILTER (WHERE status <> 'running') AS crawl_end,
+       first(status ORDER BY event_time DESC, status DESC) AS status,
+       first(total_rows ORDER BY event_time DESC, total_rows DESC) FILTER (WHERE total_rows IS NOT NULL) AS total_rows,
+       first(successful_brokers ORDER BY event_time DESC, successful_brokers DESC)
+         FILTER (WHERE successful_brokers IS NOT NULL) AS successful_brokers,
+       first(failed_brokers ORDER BY event_time DESC, failed_brokers DESC)
+         FILTER (WHERE failed_brokers IS NOT NULL) AS failed_brokers,
+       first(error_message ORDER BY event_time DESC, error_message DESC)
+         FILTER (WHERE error_message IS NOT NULL) AS error_message
+FROM (SELECT DISTINCT * FROM run_events)
+GROUP BY run_id
+"""
+
+LATEST_SUCCESS_DATE_SQL = f"""
+SELECT max(crawl_date) AS latest_date FROM ({RUN_LOG_SQL}) WHERE status = 'success'
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = f"""
+SELECT run_id, crawl_date, crawl_end, total_rows
+FROM ({RUN_LOG_SQL}) WHERE status = 'success'
+ORDER BY crawl_end DESC NULLS FIRST, run_id DESC
+LIMIT 1
+"""
+
+PENDING_DATES_SQL = f"""
+SELECT DISTINCT CAST(try_strptime(crawl_date, '%Y-%m-%d') AS DATE) AS crawl_date
+FROM broker_payloads
+WHERE try_strptime(crawl_date, '%Y-%m-%d') IS NOT NULL
+  AND CAST(try_strptime(crawl_date, '%Y-%m-%d') AS DATE) NOT IN
+      (SELECT crawl_date FROM ({RUN_LOG_SQL}) WHERE status = 'success')
+"""

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brokerflow.operators.runs import RUN_LOG_SQL
+
 LOOK_AHEAD_DAYS = 30
 LOOK_BACK_DAYS = 31
 
@@ -105,3 +107,54 @@ def session_gap_audit(facts: DataFrame, runs: DataFrame, holidays: DataFrame) ->
         F.coalesce("brokers", F.lit(0)).cast("bigint").alias("brokers"),
         F.coalesce("_ok", F.lit(False)).alias("has_success_run"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+_DATA_DATES_SQL = """
+SELECT trade_date AS date FROM trade_facts
+UNION SELECT trade_date FROM legacy_trades
+UNION SELECT crawl_date FROM run_events
+UNION SELECT CAST(try_strptime(crawl_date, '%Y-%m-%d') AS DATE) FROM broker_payloads
+  WHERE try_strptime(crawl_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+_IS_SESSION_SQL = "(isodow({d}) <= 5 AND {d} NOT IN (SELECT holiday_date FROM market_holidays))"
+
+FLAG_TRADING_DAYS_SQL = f"""
+SELECT date, {_IS_SESSION_SQL.format(d="date")} AS is_trading_day FROM ({_DATA_DATES_SQL})
+"""
+
+NEXT_TRADING_DAY_SQL = f"""
+SELECT d.date, min(c.day) FILTER (WHERE {_IS_SESSION_SQL.format(d="c.day")}) AS next_session
+FROM ({_DATA_DATES_SQL}) d,
+     LATERAL (SELECT CAST(unnest(generate_series(d.date, d.date + INTERVAL 30 DAY, INTERVAL 1 DAY)) AS DATE) AS day) c
+GROUP BY d.date
+"""
+
+PREVIOUS_TRADING_DAY_SQL = f"""
+SELECT d.date, max(c.day) FILTER (WHERE {_IS_SESSION_SQL.format(d="c.day")}) AS previous_session
+FROM ({_DATA_DATES_SQL}) d,
+     LATERAL (SELECT CAST(unnest(generate_series(d.date - INTERVAL 31 DAY, d.date - INTERVAL 1 DAY, INTERVAL 1 DAY))
+                     AS DATE) AS day) c
+GROUP BY d.date
+"""
+
+TRADING_DAYS_IN_RANGE_SQL = f"""
+SELECT day AS session_date
+FROM (SELECT CAST(unnest(generate_series(DATE '2025-11-01', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day)
+WHERE {_IS_SESSION_SQL.format(d="day")}
+"""
+
+SESSION_GAP_AUDIT_SQL = f"""
+WITH f AS (SELECT trade_date AS date, count(*) AS fact_rows, count(DISTINCT broker_code) AS brokers
+           FROM trade_facts GROUP BY trade_date),
+cal AS (SELECT CAST(unnest(generate_series((SELECT min(date) FROM f), (SELECT max(date) FROM f), INTERVAL 1 DAY))
+                   AS DATE) AS date),
+days AS (SELECT date FROM cal WHERE {_IS_SESSION_SQL.format(d="date")} UNION SELECT date FROM f),
+ok AS (SELECT DISTINCT crawl_date AS date FROM ({RUN_LOG_SQL}) WHERE status = 'success')
+SELECT days.date, {_IS_SESSION_SQL.format(d="days.date")} AS is_trading_day,
+       coalesce(f.fact_rows, 0) AS fact_rows, coalesce(f.brokers, 0) AS brokers,
+       days.date IN (SELECT date FROM ok) AS has_success_run
+FROM days LEFT JOIN f USING (date)
+"""

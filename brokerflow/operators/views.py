@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerflow.operators.insights import BROKERS_SQL
+from brokerflow.operators.periods import ELIGIBLE_PERIODS_SQL
+from brokerflow.operators.rollups import BROKER_ROLLUP_SQL, PAIR_ROLLUP_SQL, PAIR_SHARE_SQL, TICKER_ROLLUP_SQL
 from brokerflow.schemas import MONEY, PCT
 
 SORT_FIELDS = ("netval", "bval", "sval", "bavg", "savg", "pct_volume")
@@ -176,3 +179,73 @@ def page_counts(pairs: DataFrame, page: int = 1, limit: int = PAGE_SIZE) -> Data
         F.lit((page - 1) * limit + 1).cast("bigint").alias("first_shown"),
         F.least(F.lit(page * limit), total).cast("bigint").alias("last_shown"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+_DRILL_ROWS_SQL = f"""
+SELECT period, broker_code, symbol, netval_sum AS netval, bval_sum AS bval, sval_sum AS sval,
+       CASE WHEN bval_sum <> 0 THEN weighted_bavg END AS bavg,
+       CASE WHEN sval_sum <> 0 THEN weighted_savg END AS savg,
+       pct_of_symbol_volume
+FROM ({PAIR_SHARE_SQL})
+"""
+
+BROKER_DRILLDOWN_SQL = f"""
+WITH d AS ({_DRILL_ROWS_SQL}),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY broker_code, period ORDER BY netval DESC, symbol) AS INTEGER)
+               AS position FROM d)
+SELECT broker_code, period, symbol, netval, bval, sval,
+       CAST(coalesce(bavg, 0) AS DECIMAL(15,4)) AS bavg, CAST(coalesce(savg, 0) AS DECIMAL(15,4)) AS savg,
+       position, CAST(ceil(position / 20) AS INTEGER) AS page
+FROM k
+"""
+
+TICKER_DRILLDOWN_SQL = f"""
+WITH d AS ({_DRILL_ROWS_SQL}), b AS ({BROKERS_SQL}),
+k AS (SELECT d.*, b.name AS broker_name,
+             CAST(row_number() OVER (PARTITION BY d.symbol, d.period ORDER BY d.netval DESC, d.broker_code)
+                  AS INTEGER) AS position
+      FROM d JOIN b ON b.code = d.broker_code)
+SELECT symbol, period, broker_code, broker_name, netval, bval, sval,
+       CAST(coalesce(bavg, 0) AS DECIMAL(15,4)) AS bavg, CAST(coalesce(savg, 0) AS DECIMAL(15,4)) AS savg,
+       CAST(coalesce(pct_of_symbol_volume, 0) AS DECIMAL(8,4)) AS pct_volume,
+       position, CAST(ceil(position / 20) AS INTEGER) AS page
+FROM k
+"""
+
+SORTED_PAGE_SQL = f"""
+WITH d AS ({_DRILL_ROWS_SQL}),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY broker_code, period ORDER BY bavg DESC NULLS FIRST, symbol)
+                     AS INTEGER) AS position FROM d)
+SELECT broker_code, period, position, symbol, netval, bval, sval,
+       CAST(coalesce(bavg, 0) AS DECIMAL(15,4)) AS bavg, CAST(coalesce(savg, 0) AS DECIMAL(15,4)) AS savg
+FROM k WHERE position BETWEEN 26 AND 50
+"""
+
+PAGE_COUNTS_SQL = f"""
+WITH p AS ({PAIR_ROLLUP_SQL}),
+c AS (
+  SELECT 'broker' AS kind, broker_code AS key_value, period, count(DISTINCT symbol) AS total FROM p GROUP BY ALL
+  UNION ALL
+  SELECT 'symbol', symbol, period, count(DISTINCT broker_code) FROM p GROUP BY ALL
+)
+SELECT kind, key_value, period, CAST(total AS BIGINT) AS total,
+       CAST(greatest(ceil(total / 20), 1) AS BIGINT) AS pages,
+       CAST(1 AS BIGINT) AS first_shown, CAST(least(20, total) AS BIGINT) AS last_shown
+FROM c
+"""
+
+BROKER_SUMMARY_SQL = f"""
+WITH b AS ({BROKERS_SQL}), ep AS ({ELIGIBLE_PERIODS_SQL}), r AS ({BROKER_ROLLUP_SQL})
+SELECT b.code AS broker_code, ep.period, b.name AS broker_name, r.period_start, r.period_end,
+       r.total_netval, r.total_bval, r.total_sval, r.weighted_bavg, r.weighted_savg, r.trade_count
+FROM b CROSS JOIN ep LEFT JOIN r ON r.broker_code = b.code AND r.period = ep.period
+"""
+
+TICKER_SUMMARY_SQL = f"""
+WITH ep AS ({ELIGIBLE_PERIODS_SQL}), r AS ({TICKER_ROLLUP_SQL})
+SELECT s.symbol, ep.period, s.company_name, r.period_start, r.period_end,
+       r.total_netval, r.total_bval, r.total_sval, r.weighted_bavg, r.weighted_savg, r.trade_count
+FROM symbol_master s CROSS JOIN ep LEFT JOIN r ON r.symbol = s.symbol AND r.period = ep.period
+"""
