@@ -30,14 +30,25 @@ def _qty(value: str, price: str) -> Column:
     return F.when(F.col(price) > 0, F.col(value) / F.col(price))
 
 
+def with_quantity(facts: DataFrame) -> DataFrame:
+    """Fact rows with implied buy and sell quantity (``bq``, ``sq``).
+
+    Computed once per fact row, before any fan-out to periods or windows,
+    so the decimal division never runs more than once per row.
+    """
+    return facts.withColumn("bq", _qty("bval", "bavg")).withColumn("sq", _qty("sval", "savg"))
+
+
 def fact_state(df: DataFrame, keys) -> DataFrame:
-    """Aggregate fact rows into additive flow state per ``keys``."""
+    """Aggregate fact rows (with quantities, see ``with_quantity``) per ``keys``."""
+    if "bq" not in df.columns:
+        df = with_quantity(df)
     return df.groupBy(*keys).agg(
         F.sum("netval").alias("net"),
         F.sum("bval").alias("b"),
         F.sum("sval").alias("s"),
-        F.sum(_qty("bval", "bavg")).alias("bq"),
-        F.sum(_qty("sval", "savg")).alias("sq"),
+        F.sum("bq").alias("bq"),
+        F.sum("sq").alias("sq"),
         F.count(F.lit(1)).alias("n"),
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerflow.functions.measures import fact_state, weighted_price
+from brokerflow.functions.measures import fact_state, weighted_price, with_quantity
 from brokerflow.operators.periods import fact_dates, newest_dates
 from brokerflow.operators.rollups import BROKER_ROLLUP_SQL
 from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
@@ -65,7 +65,7 @@ def top_movers(facts: DataFrame, runs: DataFrame, lists=MOVER_LISTS, top_n: int
     bound their windows.
     """
     windows = newest_dates(facts, _lists(facts.sparkSession, lists)).select("insight_type", "trade_date")
-    tagged = facts.join(F.broadcast(windows), "trade_date")
+    tagged = with_quantity(facts).join(F.broadcast(windows), "trade_date")
     state = fact_state(tagged, ("insight_type", "symbol", "broker_code"))
     ranked = _mover_rows(state, ("insight_type",), top_n)
     return ranked.select(latest_success(runs).alias("insight_date"), *INSIGHT_COLUMNS[1:]).where(
@@ -77,29 +77,68 @@ def backfill_insights(facts: DataFrame, lists=MOVER_LISTS, top_n: int = TOP_N) -
     """Top movers for every trade date D as if D were the reference date.
 
     Each list of D covers the ``days`` newest distinct trade dates not after
-    D.  The fact rows are shuffled once by pair; every row is then fanned
-    out locally to the reference dates whose windows contain it and summed
-    per (D, list, pair) without a second shuffle, because the pair
-    partitioning already clusters those groups.  Only the per-task top-k of
-    each (D, list) travels to the final ranking.
+    D.  Rather than copying every fact row into each of the up to 35 windows
+    that hold it, each row becomes two events per list: its state enters a
+    window at its own date and leaves ``days`` dates later.  Running sums of
+    the events per pair (a window ordered by date index) give the window
+    totals at every date; a totals row then holds until the pair's next
+    event, so it is expanded over that stretch only while something is in
+    the window.  The facts are shuffled once by pair: the event aggregation
+    and the running window both reuse that partitioning, and a pair's
+    partition holds at most four events per trade date.  Only the per-task
+    top-k of each (D, list) travels to the final ranking.
     """
     dates = fact_dates(facts)
-    # (insight_date, insight_type, trade_date): dates of each D's windows
     kinds = F.array(*[F.struct(F.lit(t).alias("insight_type"), F.lit(d).alias("days")) for t, d in lists])
-    span = (
-        dates.select(F.col("trade_date").alias("insight_date"), F.col("rank").alias("d_rank"), F.explode(kinds).alias("k"))
-        .select(
-            "insight_date",
-            "k.insight_type",
-            F.explode(F.sequence(F.col("d_rank"), F.col("d_rank") + F.col("k.days") - 1)).alias("rank"),
-        )
-        .join(dates, "rank")
-        .select("insight_date", "insight_type", "trade_date")
+    state = {
+        "net": F.col("netval"),
+        "b": F.col("bval"),
+        "s": F.col("sval"),
+        "bq": F.col("bq"),
+        "sq": F.col("sq"),
+        "nn": F.col("netval").isNotNull().cast("int"),
+        "nb": F.col("bval").isNotNull().cast("int"),
+        "ns": F.col("sval").isNotNull().cast("int"),
+        "n": F.lit(1),
+    }
+    # date index: -1 is the newest date, smaller is older
+    rows = (
+        with_quantity(facts)
+        .repartition("symbol", "broker_code")
+        .join(F.broadcast(dates), "trade_date")
+        .select("symbol", "broker_code", (-F.col("rank")).alias("u"), F.explode(kinds).alias("k"), *[v.alias(c) for c, v in state.items()])
+    )
+    moves = F.array(
+        F.struct(F.col("u").alias("at"), F.lit(1).alias("sign")),
+        F.struct((F.col("u") + F.col("k.days")).alias("at"), F.lit(-1).alias("sign")),
+    )
+    events = rows.select("symbol", "broker_code", F.col("k.insight_type").alias("insight_type"), F.explode(moves).alias("e"), *state)
+    deltas = events.groupBy("insight_type", "symbol", "broker_code", F.col("e.at").alias("at")).agg(
+        # negate rather than multiply by the sign: the decimal type stays exact
+        *[F.sum(F.when(F.col("e.sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c) for c in state]
+    )
+    pair = Window.partitionBy("insight_type", "symbol", "broker_code").orderBy("at")
+    running = deltas.select(
+        "insight_type",
+        "symbol",
+        "broker_code",
+        "at",
+        F.lead("at").over(pair).alias("next_at"),
+        *[F.sum(c).over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(c) for c in state],
+    )
+    held = running.where((F.col("n") > 0) & (F.col("at") <= -1)).select(
+        "insight_type",
+        "symbol",
+        "broker_code",
+        F.explode(F.sequence(F.col("at"), F.least(F.col("next_at") - 1, F.lit(-1)))).alias("u"),
+        F.when(F.col("nn") > 0, F.col("net")).alias("net"),
+        F.when(F.col("nb") > 0, F.col("b")).alias("b"),
+        F.when(F.col("ns") > 0, F.col("s")).alias("s"),
+        "bq",
+        "sq",
     )
-    by_pair = facts.repartition("symbol", "broker_code")
-    tagged = by_pair.join(F.broadcast(span), "trade_date")
-    state = fact_state(tagged, ("insight_date", "insight_type", "symbol", "broker_code"))
-    ranked = _mover_rows(state, ("insight_date", "insight_type"), top_n)
+    named = held.join(F.broadcast(dates.select((-F.col("rank")).alias("u"), F.col("trade_date").alias("insight_date"))), "u")
+    ranked = _mover_rows(named, ("insight_date", "insight_type"), top_n)
     return ranked.select(*INSIGHT_COLUMNS)
 
 

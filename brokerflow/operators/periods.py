@@ -17,6 +17,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brokerflow.functions.measures import with_quantity
 from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
 
 STANDARD_PERIODS = ("today", "2d", "3d", "5d", "10d", "20d", "60d")
@@ -116,8 +117,8 @@ def period_windows(facts: DataFrame, runs: DataFrame, labels=STANDARD_PERIODS, f
 
 
 def facts_in_periods(facts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Fact rows tagged with every period whose date set holds their date."""
-    return facts.join(F.broadcast(windows), "trade_date")
+    """Fact rows (with implied quantities) tagged with each period holding their date."""
+    return with_quantity(facts).join(F.broadcast(windows), "trade_date")
 
 
 def scan_trades(facts: DataFrame, dates: DataFrame) -> DataFrame:
