@@ -71,7 +71,14 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(self.path(where))
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by) -> None:
-        """Overwrite only the partitions present in ``df`` (staged first)."""
+        """Overwrite only the partitions present in ``df``.
+
+        When the table exists, ``df`` may read from it, so it is staged first;
+        a new table is written directly.
+        """
+        if not self.exists(name):
+            self.write(df, name, partition_by)
+            return
         staged = self.stage(df, name)
         (
             staged.write.mode("overwrite")
@@ -81,5 +88,6 @@ class TableStore:
         )
 
     def replace_table(self, df: DataFrame, name: str, partition_by=()) -> None:
-        """Overwrite the whole table from a staged copy of ``df``."""
-        self.write(self.stage(df, name), name, partition_by)
+        """Overwrite the whole table (from a staged copy when it exists)."""
+        source = self.stage(df, name) if self.exists(name) else df
+        self.write(source, name, partition_by)
