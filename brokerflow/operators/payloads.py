@@ -119,11 +119,9 @@ def parse_trade_rows(payloads: DataFrame) -> DataFrame:
     v = F.col("v")
     buy = F.coalesce(_table_items(_first_table(v, SIDES[0])), _empty_items())
     sell = F.coalesce(_table_items(_first_table(v, SIDES[1])), _empty_items())
-    items = (
-        parsed_bodies(payloads)
-        .where(_is_object(F.try_variant_get(v, "$.response", "variant")))
-        .select(*ENVELOPE, F.posexplode(F.concat(buy, sell)).alias("position", "item"))
-    )
+    # a body without an object response has no tables, so no items: no
+    # separate filter, which would parse the body a second time
+    items = parsed_bodies(payloads).select(*ENVELOPE, F.posexplode(F.concat(buy, sell)).alias("position", "item"))
     it = F.col("item")
     sym = F.try_variant_get(it, "$.symbol", "variant")
     symbol = (
