@@ -65,7 +65,7 @@ def run_coverage_monitor(
     rows = (
         parse_trade_rows(landed)
         .select("crawl_date", F.upper("broker_code").alias("_u"))
-        .join(F.broadcast(roster), "_u")
+        .join(roster, "_u")
         .select("crawl_date", "code")
     )
     # every landed date appears, with an empty set when nobody delivered
