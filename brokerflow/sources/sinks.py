@@ -23,9 +23,21 @@ ROLLUP_TABLES = {"broker": "aggregates_by_broker", "ticker": "aggregates_by_tick
 ROLLUP_KEYS = {"broker": ("broker_code",), "ticker": ("symbol",), "pair": ("broker_code", "symbol")}
 
 
+def fact_layout(facts: DataFrame) -> DataFrame:
+    """Rows arranged for writing: ranges of (date, broker, symbol) per task.
+
+    Range partitioning samples the keys, so a hot broker or date is split
+    across tasks instead of landing in one; each task then writes few date
+    folders, and sorting within the files keeps Parquet min/max statistics
+    tight on broker and symbol for lookups.
+    """
+    keys = ("trade_date", "broker_code", "symbol")
+    return facts.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def load_facts(store: TableStore, facts: DataFrame) -> None:
     """Bulk-load a fact table into the store, partitioned by trade date."""
-    store.write(facts.select(*TRADE_FACTS.fieldNames()), FACTS, partition_by=["trade_date"])
+    store.write(fact_layout(facts.select(*TRADE_FACTS.fieldNames())), FACTS, partition_by=["trade_date"])
 
 
 def read_facts(store: TableStore) -> DataFrame:
@@ -66,7 +78,7 @@ def upsert_facts(store: TableStore, batch: DataFrame, load_time: Column) -> int:
     touched = staged.select("trade_date").distinct()
     stored = read_facts(store).join(F.broadcast(touched), "trade_date", "left_semi")
     merged = merge_facts(stored, staged, load_time).select(*TRADE_FACTS.fieldNames())
-    store.replace_partitions(merged, FACTS, ["trade_date"])
+    store.replace_partitions(merged.sortWithinPartitions("trade_date", *FACT_KEY[:2]), FACTS, ["trade_date"])
     return rows
 
 
