@@ -126,22 +126,60 @@ def backfill_insights(facts: DataFrame, lists=MOVER_LISTS, top_n: int = TOP_N) -
         F.lead("at").over(pair).alias("next_at"),
         *[F.sum(c).over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(c) for c in state],
     )
-    held = running.where((F.col("n") > 0) & (F.col("at") <= -1)).select(
+    stretches = running.where((F.col("n") > 0) & (F.col("at") <= -1)).select(
         "insight_type",
         "symbol",
         "broker_code",
-        F.explode(F.sequence(F.col("at"), F.least(F.col("next_at") - 1, F.lit(-1)))).alias("u"),
+        F.col("at").alias("lo"),
+        F.least(F.col("next_at") - 1, F.lit(-1)).alias("hi"),
         F.when(F.col("nn") > 0, F.col("net")).alias("net"),
         F.when(F.col("nb") > 0, F.col("b")).alias("b"),
         F.when(F.col("ns") > 0, F.col("s")).alias("s"),
         "bq",
         "sq",
     )
+    # both the floors and the expansion read the stretches: cut the lineage once
+    held = _prune(stretches.checkpoint(), top_n)
+    held = held.select(
+        "insight_type", "symbol", "broker_code", F.explode(F.sequence("lo", "hi")).alias("u"), "net", "b", "s", "bq", "sq", "floor"
+    )
+    # per date, drop what falls below that date's bound (nulls rank first and stay)
+    held = held.where(
+        F.col("net").isNull() | F.try_element_at("floor", F.col("u")).isNull() | (F.col("net") >= F.try_element_at("floor", F.col("u")))
+    ).drop("floor")
     named = held.join(F.broadcast(dates.select((-F.col("rank")).alias("u"), F.col("trade_date").alias("insight_date"))), "u")
     ranked = _mover_rows(named, ("insight_date", "insight_type"), top_n)
     return ranked.select(*INSIGHT_COLUMNS)
 
 
+def _prune(stretches: DataFrame, top_n: int) -> DataFrame:
+    """Drop stretches that cannot reach the top ``top_n`` on any date they cover.
+
+    Every stretch starting on date D covers D, so the ``top_n``-th best net
+    value among them is a lower bound ("floor") of the true ``top_n``-th
+    value on D.  A stretch whose value is below the floor of every date it
+    covers never ranks; one that covers a date without a floor always stays.
+    The floors are one value per list and date, gathered into one map per
+    list and broadcast: their size is bounded by the calendar.
+    """
+    best = Window.partitionBy("insight_type", "lo").orderBy(F.col("net").desc())
+    floors = (
+        stretches.where(F.col("net").isNotNull())
+        .withColumn("_r", F.row_number().over(best))
+        .where(F.col("_r") <= top_n)
+        .groupBy("insight_type", "lo")
+        .agg(F.count(F.lit(1)).alias("_k"), F.min("net").alias("_t"))
+        .where(F.col("_k") == top_n)
+        .groupBy("insight_type")
+        .agg(F.map_from_entries(F.collect_list(F.struct("lo", "_t"))).alias("floor"))
+    )
+    span = F.sequence(F.col("lo"), F.col("hi"))
+    bounds = F.transform(span, lambda u: F.try_element_at(F.col("floor"), u))
+    has_gap = F.exists(bounds, lambda t: t.isNull())
+    keep = F.col("net").isNull() | F.col("floor").isNull() | has_gap | (F.col("net") >= F.array_min(bounds))
+    return stretches.join(F.broadcast(floors), "insight_type", "left").where(keep)
+
+
 def newest_insights(history: DataFrame) -> DataFrame:
     """Rows of the newest insight date of each insight type."""
     newest = history.groupBy("insight_type").agg(F.max("insight_date").alias("insight_date"))

@@ -97,7 +97,7 @@ def publish_rollups(
     stay.  With ``keep_stale`` nothing is ever deleted: only keys present in
     the new result are replaced, as a store that only upserts behaves.
     Rollup tables are bounded by brokers x symbols x periods, so each is
-    rewritten from a staged copy, partitioned by period.
+    rewritten from a staged copy, partitioned by period, one task per period.
     """
     for grain, rows in grains.items():
         name = ROLLUP_TABLES[grain]
@@ -108,7 +108,7 @@ def publish_rollups(
             else:
                 keep = old.join(F.broadcast(periods.select("period")), "period", "left_anti")
             rows = rows.unionByName(keep)
-        store.replace_table(rows, name, ["period"])
+        store.replace_table(rows.repartition("period"), name, ["period"])
 
 
 def read_rollup(store: TableStore, grain: str) -> DataFrame:
@@ -125,8 +125,13 @@ def publish_daily_totals(store: TableStore, totals: DataFrame) -> None:
 
 
 def replace_insights(store: TableStore, rows: DataFrame) -> None:
-    """Overwrite only the (insight_date, insight_type) slices in ``rows``."""
-    store.replace_partitions(rows, INSIGHTS, ["insight_date", "insight_type"])
+    """Overwrite only the (insight_date, insight_type) slices in ``rows``.
+
+    Insight lists are top-k by construction (k rows per date and type), so
+    one task per slice writes one small file per folder.
+    """
+    keys = ["insight_date", "insight_type"]
+    store.replace_partitions(rows.repartition(*keys), INSIGHTS, keys)
 
 
 def read_insights(store: TableStore) -> DataFrame:
