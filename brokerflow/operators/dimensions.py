@@ -86,7 +86,8 @@ def merge_symbols(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 UPSERT_BROKERS_SQL = """
 SELECT code, first(name ORDER BY updated_at DESC, name DESC) AS name, max(updated_at) AS updated_at

@@ -231,7 +231,8 @@ def top_brokers(broker_rollup: DataFrame, brokers: DataFrame, top_n: int = 50) -
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 TOP_MOVERS_SQL = f"""
 WITH runs AS ({RUN_LOG_SQL}),

@@ -154,7 +154,8 @@ def calendar_period_filter(facts: DataFrame, as_of: Column) -> DataFrame:
     return wide.selectExpr(f"stack({len(windows)}, {stack}) as (period, row_count, first_date, last_date)")
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 _STANDARD_DAYS_SQL = """
 SELECT * FROM (VALUES ('today', 1), ('2d', 2), ('3d', 3), ('5d', 5), ('10d', 10), ('20d', 20), ('60d', 60))

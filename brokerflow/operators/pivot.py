@@ -124,7 +124,8 @@ def pivot_totals(matrix: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 _REQUEST_MEMBERS_SQL = """
 WITH req AS (

@@ -164,7 +164,8 @@ def rollup_counts(grains: dict[str, DataFrame], eligible: DataFrame) -> DataFram
 
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 
 def _rollup_sql(keys: str, sums: tuple[str, str, str], count: bool) -> str:

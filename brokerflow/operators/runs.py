@@ -65,7 +65,8 @@ def pending_dates(payloads: DataFrame, runs: DataFrame) -> DataFrame:
     return landed.where(F.col("crawl_date").isNotNull()).join(done, "crawl_date", "left_anti")
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 RUN_LOG_SQL = """
 SELECT run_id,

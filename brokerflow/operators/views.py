@@ -181,7 +181,8 @@ def page_counts(pairs: DataFrame, page: int = 1, limit: int = PAGE_SIZE) -> Data
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The same results stated as DuckDB SQL over the tables (views under their
+# names); the tests run both and compare.
 
 _DRILL_ROWS_SQL = f"""
 SELECT period, broker_code, symbol, netval_sum AS netval, bval_sum AS bval, sval_sum AS sval,

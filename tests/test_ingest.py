@@ -8,7 +8,7 @@ import pytest
 
 from brokerflow.operators import payloads
 from brokerflow.sources.tables import read_table
-from reference_ingest import body_status, conform, parse_rows, reject_reason
+from plain_ingest import body_status, conform, parse_rows, reject_reason
 from support import bag, diff
 
 SCALES = ["sf0.01", "odd"]
@@ -42,3 +42,59 @@ def test_parse_validate_conform_match_python(spark, scale):
     got_facts = payloads.conform_trades(validated).collect()
     want_facts = conform(want_rows)
     assert bag(got_facts) == bag(want_facts), diff(got_facts, want_facts)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reports_and_batch_summary_match_python(spark, scale):
+    import datetime as dt
+    from collections import defaultdict
+
+    from brokerflow.operators import quality
+    from brokerflow.operators.dimensions import broker_dimension
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    raw = read_table(spark, folder, "broker_payloads")
+    plist = _payload_dicts(spark, folder)
+    rows = [r for p in plist for r in parse_rows(p)]
+
+    # rejected rows per date and reason
+    rejected = defaultdict(lambda: [0, set()])
+    for r in rows:
+        reason = reject_reason(r)
+        if reason:
+            rejected[(r[4], reason)][0] += 1
+            rejected[(r[4], reason)][1].add(r[0])
+    parsed = payloads.parse_trade_rows(raw)
+    got = payloads.rejected_rows_report(payloads.validate_trades(parsed)).collect()
+    want = [(d, reason, n, len(ids)) for (d, reason), (n, ids) in rejected.items()]
+    assert bag(got) == bag(want), diff(got, want)
+
+    # symbols seen per date, before validation
+    got = payloads.distinct_symbols(parsed).collect()
+    want = {(r[4], r[6]) for r in rows if r[6] is not None and 1 <= len(r[6]) <= 10}
+    assert bag(got) == bag(want), diff(got, want)
+
+    # batch summary and coverage gate
+    roster = sorted(r.code for r in broker_dimension(read_table(spark, folder, "broker_roster")).collect())
+    upper = {c.upper(): c for c in roster}
+    delivered, total = defaultdict(set), defaultdict(int)
+    for r in rows:
+        total[r[4]] += 1
+        if r[2].upper() in upper:
+            delivered[r[4]].add(upper[r[2].upper()])
+    times = defaultdict(list)
+    for p in plist:
+        times[p["crawl_date"]].append(dt.datetime.fromisoformat(p["crawl_timestamp"]))
+    want = []
+    for d, ts in times.items():
+        got_codes = sorted(delivered[d])
+        failed = [c for c in roster if c not in delivered[d]]
+        want.append((d, len(roster), len(got_codes), len(failed), got_codes, failed, total[d], min(ts), max(ts),
+                     (max(ts) - min(ts)).total_seconds()))
+    summary = quality.batch_summary(raw, parsed, broker_dimension(read_table(spark, folder, "broker_roster")))
+    got = summary.collect()
+    assert bag(got) == bag(want), diff(got, want)
+    gate = {r.crawl_date: (r.passed, r.log_status, r.result_status) for r in quality.coverage_gate(summary).collect()}
+    for d, n_roster, n_ok, *_ in want:
+        ok = n_ok / n_roster >= 0.8
+        assert gate[d] == (ok, "success" if ok else "failed", "success" if ok else "partial_failure")

@@ -1,4 +1,4 @@
-"""Every query that SQL can state, checked against its reference SQL.
+"""Every query that SQL can state, checked against its SQL statement.
 
 The Spark job and the DuckDB query read the same tables; results must be
 equal as multisets of rows (exact decimals, dates and text).
@@ -56,7 +56,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql_statement(spark, name, scale):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)

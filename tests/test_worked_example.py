@@ -128,3 +128,39 @@ def test_refresh_replaces_periods_and_keep_stale_keeps_old_rows(spark, facts, ru
 
     assert today_stats(fresh) == ("2025-12-22", D("260"), D("200"))
     assert today_stats(stale) == ("2025-12-19 to 2025-12-22", D("260"), D("220"))
+
+
+def test_consistency_audit_flags_periods_after_a_failed_day(spark, facts):
+    from brokerflow.operators import quality
+    from brokerflow.operators.runs import fold_runs
+
+    t = dt.datetime(2025, 12, 19, 13, 0)
+    # Monday's run failed: today is Friday while 2d still ends on Monday
+    events = [
+        (1, FRI, t, "running", None, None, None, None),
+        (1, FRI, t + dt.timedelta(minutes=3), "success", 6, 3, 0, None),
+        (2, MON, t + dt.timedelta(days=3), "running", None, None, None, None),
+        (2, MON, t + dt.timedelta(days=3, minutes=3), "failed", 3, 1, 2, "too few brokers"),
+    ]
+    log = fold_runs(spark.createDataFrame(events, RUN_EVENTS))
+    eligible = periods.eligible_periods(facts, log)
+    got = {r.check_name: (r.passed, r.violations) for r in quality.consistency_audit(eligible, rollups.daily_totals_with_latest(facts, log), log).collect()}
+    assert got == {
+        "today_matches_latest": (True, 0),
+        "no_period_after_latest": (False, 1),
+        "daily_totals_has_latest": (True, 0),
+    }
+    nothing = fold_runs(spark.createDataFrame(events[:1], RUN_EVENTS))
+    got = {r.check_name: (r.passed, r.violations) for r in quality.consistency_audit(periods.eligible_periods(facts, nothing), rollups.daily_totals(facts), nothing).collect()}
+    assert all(v == (True, 0) for v in got.values())
+
+
+def test_publish_counts_match_the_rollups(spark, facts, runs):
+    store = new_store(spark, "example-publish")
+    counts = refresh_all(facts, runs, store)
+    got = {r.period: (r.broker_rows, r.ticker_rows, r.pair_rows, r.date_count) for r in counts.collect()}
+    assert got == {"today": (2, 2, 3, 1), "2d": (3, 3, 4, 2)}
+    stored = sinks.read_rollup(store, "pair").where("period = '2d'")
+    assert stored.count() == 4
+    totals = store.read(sinks.DAILY_TOTALS).collect()
+    assert [(r.trade_date, r.total_market_volume) for r in totals] == [(MON, D("460"))]
