@@ -30,6 +30,7 @@ from brokerflow.sources.store import TableStore
 
 RUN_LOG = "run_events"
 REJECTED = "rejected_rows"
+RUN_RESULT = "daily_run_result"
 
 RESULT_SCHEMA = (
     "crawl_date date, status string, reason string, delivered bigint, roster_size bigint, valid_rows bigint"
@@ -133,7 +134,7 @@ def daily_run(
         .when(F.col("passed"), "success")
         .otherwise("partial_failure")
     )
-    return plan.join(processed.select("crawl_date", "passed", "delivered", "roster_size", "valid_rows"), "crawl_date", "left").select(
+    result = plan.join(processed.select("crawl_date", "passed", "delivered", "roster_size", "valid_rows"), "crawl_date", "left").select(
         F.col("day").alias("crawl_date"),
         status.alias("status"),
         "reason",
@@ -141,4 +142,9 @@ def daily_run(
         F.when(F.col("reason").isNull(), F.col("roster_size")).cast("bigint").alias("roster_size"),
         F.when(F.col("reason").isNull(), F.coalesce("valid_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("valid_rows"),
     )
+    # the outcome is one row per landed date; keep it as a table of the run
+    # and drop the run's staging copies
+    store.write(result, RUN_RESULT)
+    store.release_staged()
+    return store.read(RUN_RESULT)
 

@@ -71,14 +71,15 @@ def upsert_facts(store: TableStore, batch: DataFrame, load_time: Column) -> int:
     the same batch leaves the table unchanged; an empty batch rewrites
     nothing.
     """
+    mark = store.staging_mark()
     staged = store.stage(batch.select(*FACT_KEY, *MEASURES, "crawl_timestamp"), "batch")
     rows = staged.count()
-    if rows == 0:
-        return 0
-    touched = staged.select("trade_date").distinct()
-    stored = read_facts(store).join(F.broadcast(touched), "trade_date", "left_semi")
-    merged = merge_facts(stored, staged, load_time).select(*TRADE_FACTS.fieldNames())
-    store.replace_partitions(merged.sortWithinPartitions("trade_date", *FACT_KEY[:2]), FACTS, ["trade_date"])
+    if rows > 0:
+        touched = staged.select("trade_date").distinct()
+        stored = read_facts(store).join(F.broadcast(touched), "trade_date", "left_semi")
+        merged = merge_facts(stored, staged, load_time).select(*TRADE_FACTS.fieldNames())
+        store.replace_partitions(merged.sortWithinPartitions("trade_date", *FACT_KEY[:2]), FACTS, ["trade_date"])
+    store.release_staged(mark)
     return rows
 
 

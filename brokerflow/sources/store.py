@@ -39,14 +39,18 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._staged: set[str] = set()
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def exists(self, name: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def exists(self, name: str) -> bool:
+        fs, p = self._fs_path(self.path(name))
         return fs.exists(p)
 
     def read(self, name: str, schema=None) -> DataFrame:
@@ -65,10 +69,29 @@ class TableStore:
         w.parquet(self.path(name))
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` to a fresh staging folder and read it back."""
-        where = os.path.join("_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        df.write.parquet(self.path(where))
-        return self.spark.read.schema(df.schema).parquet(self.path(where))
+        """Write ``df`` to a fresh staging folder and read it back.
+
+        The folder is recorded; ``release_staged`` removes it once the
+        caller no longer reads the returned frame.
+        """
+        where = self.path(os.path.join("_staging", f"{name}-{uuid.uuid4().hex[:12]}"))
+        self._staged.add(where)
+        df.write.parquet(where)
+        return self.spark.read.schema(df.schema).parquet(where)
+
+    def staging_mark(self) -> frozenset[str]:
+        """The staging folders made so far; pass it to ``release_staged``."""
+        return frozenset(self._staged)
+
+    def release_staged(self, since: frozenset[str] = frozenset()) -> None:
+        """Remove the staging folders this store made after ``since``.
+
+        Only folders created by this store in this run are ever removed.
+        """
+        for where in sorted(self._staged - since):
+            fs, p = self._fs_path(where)
+            fs.delete(p, True)
+            self._staged.discard(where)
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by) -> None:
         """Overwrite only the partitions present in ``df``.
@@ -79,6 +102,7 @@ class TableStore:
         if not self.exists(name):
             self.write(df, name, partition_by)
             return
+        mark = self.staging_mark()
         staged = self.stage(df, name)
         (
             staged.write.mode("overwrite")
@@ -86,8 +110,13 @@ class TableStore:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
+        self.release_staged(mark)
 
     def replace_table(self, df: DataFrame, name: str, partition_by=()) -> None:
         """Overwrite the whole table (from a staged copy when it exists)."""
-        source = self.stage(df, name) if self.exists(name) else df
-        self.write(source, name, partition_by)
+        if not self.exists(name):
+            self.write(df, name, partition_by)
+            return
+        mark = self.staging_mark()
+        self.write(self.stage(df, name), name, partition_by)
+        self.release_staged(mark)

@@ -51,8 +51,8 @@ def seed_facts(store: TableStore, facts: DataFrame) -> None:
     store.write(rows, STREAM_FACTS, ["trade_date"])
 
 
-def _candidates(payloads: DataFrame, load_time) -> DataFrame:
-    valid = validate_trades(parse_trade_rows(payloads)).where(F.col("reject_reason").isNull())
+def _candidates(validated: DataFrame, load_time) -> DataFrame:
+    valid = validated.where(F.col("reject_reason").isNull())
     ts = F.col("crawl_timestamp").try_cast("timestamp_ntz")
     return valid.select(
         "broker_code",
@@ -80,17 +80,19 @@ def _pick(rows: DataFrame, stored_flag: str = "_stored") -> DataFrame:
 
 def merge_batch(store: TableStore, batch: DataFrame, epoch_id: int, load_time: dt.datetime) -> None:
     """Merge one micro-batch of payload rows into the stream fact store."""
-    rejected = validate_trades(parse_trade_rows(batch)).where(F.col("reject_reason").isNotNull())
+    mark = store.staging_mark()
+    # parse the micro-batch once; quarantine and merge both read the copy
+    validated = store.stage(validate_trades(parse_trade_rows(batch)), "stream_batch")
     # one folder per epoch: a replayed epoch overwrites its own quarantine
-    store.write(rejected, f"{QUARANTINE}/epoch={epoch_id}")
-    cand = store.stage(_candidates(batch, load_time), "stream_batch")
+    store.write(validated.where(F.col("reject_reason").isNotNull()), f"{QUARANTINE}/epoch={epoch_id}")
+    cand = _candidates(validated, load_time)
     touched = cand.select("trade_date").distinct()
-    if touched.limit(1).count() == 0:
-        return
-    cols = [*TRADE_FACTS.fieldNames(), *ORDER]
-    stored = store.read(STREAM_FACTS).select(*cols).join(F.broadcast(touched), "trade_date", "left_semi")
-    rows = stored.withColumn("_stored", F.lit(1)).unionByName(cand.select(*cols).withColumn("_stored", F.lit(0)))
-    store.replace_partitions(_pick(rows).select(*cols), STREAM_FACTS, ["trade_date"])
+    if touched.count() > 0:
+        cols = [*TRADE_FACTS.fieldNames(), *ORDER]
+        stored = store.read(STREAM_FACTS).select(*cols).join(F.broadcast(touched), "trade_date", "left_semi")
+        rows = stored.withColumn("_stored", F.lit(1)).unionByName(cand.select(*cols).withColumn("_stored", F.lit(0)))
+        store.replace_partitions(_pick(rows).select(*cols), STREAM_FACTS, ["trade_date"])
+    store.release_staged(mark)
 
 
 def run_ingest(
