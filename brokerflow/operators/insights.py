@@ -239,7 +239,8 @@ WITH runs AS ({RUN_LOG_SQL}),
 ranked AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date DESC) AS r
            FROM (SELECT DISTINCT trade_date FROM trade_facts)),
 lists AS (SELECT * FROM (VALUES ('top_netval_5d', 5), ('top_netval_month', 30)) AS t(insight_type, days)),
-w AS (SELECT l.insight_type, ranked.trade_date FROM lists l JOIN ranked ON ranked.r <= l.days),
+w AS (SELECT l.insight_type, ranked.trade_date
+      FROM lists l, unnest(range(1, l.days + 1)) AS k(r) JOIN ranked ON ranked.r = k.r),
 g AS (
   SELECT w.insight_type, f.symbol, f.broker_code,
          CAST(sum(f.netval) AS DECIMAL(15,4)) AS netval,

@@ -174,7 +174,7 @@ ranked AS (
 ),
 labels AS ({_STANDARD_DAYS_SQL})
 SELECT l.period, r.trade_date, CAST(r.rank AS INTEGER) AS rank
-FROM labels l JOIN ranked r ON r.rank <= l.days
+FROM labels l, unnest(range(1, l.days + 1)) AS k(rank) JOIN ranked r ON r.rank = k.rank
 WHERE l.period <> 'today'
 UNION ALL
 SELECT 'today', latest, 1

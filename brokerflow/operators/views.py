@@ -241,12 +241,14 @@ BROKER_SUMMARY_SQL = f"""
 WITH b AS ({BROKERS_SQL}), ep AS ({ELIGIBLE_PERIODS_SQL}), r AS ({BROKER_ROLLUP_SQL})
 SELECT b.code AS broker_code, ep.period, b.name AS broker_name, r.period_start, r.period_end,
        r.total_netval, r.total_bval, r.total_sval, r.weighted_bavg, r.weighted_savg, r.trade_count
-FROM b CROSS JOIN ep LEFT JOIN r ON r.broker_code = b.code AND r.period = ep.period
+FROM b, unnest((SELECT list(period) FROM ep)) AS ep(period)
+LEFT JOIN r ON r.broker_code = b.code AND r.period = ep.period
 """
 
 TICKER_SUMMARY_SQL = f"""
 WITH ep AS ({ELIGIBLE_PERIODS_SQL}), r AS ({TICKER_ROLLUP_SQL})
 SELECT s.symbol, ep.period, s.company_name, r.period_start, r.period_end,
        r.total_netval, r.total_bval, r.total_sval, r.weighted_bavg, r.weighted_savg, r.trade_count
-FROM symbol_master s CROSS JOIN ep LEFT JOIN r ON r.symbol = s.symbol AND r.period = ep.period
+FROM symbol_master s, unnest((SELECT list(period) FROM ep)) AS ep(period)
+LEFT JOIN r ON r.symbol = s.symbol AND r.period = ep.period
 """
