@@ -39,7 +39,12 @@ def _lists(spark: SparkSession, lists) -> DataFrame:
     return spark.createDataFrame(list(lists), "insight_type string, days int")
 
 
-def _mover_rows(state: DataFrame, group: tuple[str, ...], top_n: int) -> DataFrame:
+def mover_windows(facts: DataFrame, lists=MOVER_LISTS) -> DataFrame:
+    """(insight_type, trade_date): the newest ``days`` fact dates of each list."""
+    return newest_dates(facts, _lists(facts.sparkSession, lists)).select("insight_type", "trade_date")
+
+
+def rank_movers(state: DataFrame, group: tuple[str, ...], top_n: int = TOP_N) -> DataFrame:
     """Rank pair state by signed net value within ``group``; keep top_n."""
     rows = state.select(
         *group,
@@ -64,10 +69,9 @@ def top_movers(facts: DataFrame, runs: DataFrame, lists=MOVER_LISTS, top_n: int
     when no run has succeeded.  That date labels the lists but does not
     bound their windows.
     """
-    windows = newest_dates(facts, _lists(facts.sparkSession, lists)).select("insight_type", "trade_date")
-    tagged = with_quantity(facts).join(F.broadcast(windows), "trade_date")
+    tagged = with_quantity(facts).join(F.broadcast(mover_windows(facts, lists)), "trade_date")
     state = fact_state(tagged, ("insight_type", "symbol", "broker_code"))
-    ranked = _mover_rows(state, ("insight_type",), top_n)
+    ranked = rank_movers(state, ("insight_type",), top_n)
     return ranked.select(latest_success(runs).alias("insight_date"), *INSIGHT_COLUMNS[1:]).where(
         F.col("insight_date").isNotNull()
     )
@@ -148,7 +152,7 @@ def backfill_insights(facts: DataFrame, lists=MOVER_LISTS, top_n: int = TOP_N) -
         F.col("net").isNull() | F.try_element_at("floor", F.col("u")).isNull() | (F.col("net") >= F.try_element_at("floor", F.col("u")))
     ).drop("floor")
     named = held.join(F.broadcast(dates.select((-F.col("rank")).alias("u"), F.col("trade_date").alias("insight_date"))), "u")
-    ranked = _mover_rows(named, ("insight_date", "insight_type"), top_n)
+    ranked = rank_movers(named, ("insight_date", "insight_type"), top_n)
     return ranked.select(*INSIGHT_COLUMNS)
 
 

@@ -1,10 +1,11 @@
 """The rollup refresh: every period, grain, share, total and insight list.
 
-One scan of the facts feeds all periods and grains: facts are tagged with
-the periods whose dates hold them (a broadcast of at most one row per label
-and date), aggregated once to broker-symbol state, and that state is
-checkpointed to the shared folder.  Broker and ticker grains, shares and
-counts are then derived from the checkpoint, never from the facts again.
+One scan of the facts feeds all periods, grains and both mover lists: facts
+are tagged with the periods and lists whose dates hold them (a broadcast of
+at most one row per label and date), aggregated once to broker-symbol
+state, and that state is checkpointed to the shared folder.  Broker and
+ticker grains, shares, counts and the mover rankings are then derived from
+the checkpoint, never from the facts again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerflow.operators.insights import top_movers
+from brokerflow.operators.insights import INSIGHT_COLUMNS, MOVER_LISTS, mover_windows, rank_movers
 from brokerflow.operators.periods import STANDARD_PERIODS, period_windows
 from brokerflow.operators.rollups import GRAIN_KEYS, daily_totals, period_state, rollup_counts, rollups_from_pairs, with_share
 from brokerflow.operators.runs import latest_success_date
@@ -55,12 +56,24 @@ def refresh_all(
     if ref is None:
         return spark.createDataFrame([], COUNT_SCHEMA)
 
-    windows = period_windows(facts, runs, labels, force).checkpoint()
-    eligible = windows.groupBy("period", "period_start", "period_end").agg(
-        F.count(F.lit(1)).cast("int").alias("date_count")
+    # one fact scan for every period and both mover lists: their dates are
+    # tagged together and summed to broker-symbol state once
+    windows = period_windows(facts, runs, labels, force)
+    lists = mover_windows(facts).select(
+        F.col("insight_type").alias("period"),
+        "trade_date",
+        F.lit(None).cast("date").alias("period_start"),
+        F.lit(None).cast("date").alias("period_end"),
     )
-    state = period_state(facts, windows, GRAIN_KEYS["pair"]).checkpoint()
-    grains = rollups_from_pairs(state)
+    tagged = windows.unionByName(lists).checkpoint()
+    mover_types = [name for name, _ in MOVER_LISTS]
+    eligible = (
+        tagged.where(~F.col("period").isin(*mover_types))
+        .groupBy("period", "period_start", "period_end")
+        .agg(F.count(F.lit(1)).cast("int").alias("date_count"))
+    )
+    state = period_state(facts, tagged, GRAIN_KEYS["pair"]).checkpoint()
+    grains = rollups_from_pairs(state.where(~F.col("period").isin(*mover_types)))
     grains["pair"] = with_share(grains["pair"], grains["ticker"])
 
     sinks.publish_rollups(store, grains, eligible, keep_stale=keep_stale)
@@ -71,8 +84,8 @@ def refresh_all(
     totals = daily_totals(facts.where(F.col("trade_date") == day), spark.range(1).select(day.alias("trade_date")))
     sinks.publish_daily_totals(store, totals)
 
-    movers = top_movers(facts, runs).withColumn("insight_date", day)
-    sinks.replace_insights(store, movers)
+    movers = rank_movers(state.where(F.col("period").isin(*mover_types)).withColumnRenamed("period", "insight_type"), ("insight_type",))
+    sinks.replace_insights(store, movers.select(day.alias("insight_date"), *INSIGHT_COLUMNS[1:]))
     return rollup_counts({g: sinks.read_rollup(store, g) for g in ("broker", "ticker", "pair")}, eligible)
 
 

@@ -42,3 +42,23 @@ def test_every_job_runs_on_the_odd_tables(spark, odd):
     for name in ("refresh_all", "publish_rollups", "result_documents", "coverage_gate", "backfill_insights"):
         assert getattr(jobs, name)(spark, odd).count() >= 0, name
     assert os.path.isdir(odd)
+
+
+def test_refresh_stores_the_same_movers_and_rollups_as_the_queries(spark, small):
+    from brokerflow.operators import insights, rollups, runs
+    from brokerflow.plans.refresh import refresh_all
+    from brokerflow.sources import sinks
+    from brokerflow.sources.store import new_store
+
+    facts = read_table(spark, small, "trade_facts")
+    log = runs.fold_runs(read_table(spark, small, "run_events"))
+    store = new_store(spark, "refresh-equality")
+    refresh_all(facts, log, store)
+    assert bag(sinks.read_insights(store).collect()) == bag(insights.top_movers(facts, log).collect())
+    for grain in ("broker", "ticker"):
+        want = rollups.rollup(facts, log, grain)
+        got = sinks.read_rollup(store, grain).select(*want.columns)
+        assert bag(got.collect()) == bag(want.collect()), grain
+    want = rollups.share_of_volume(facts, log)
+    got = sinks.read_rollup(store, "pair").select(*want.columns)
+    assert bag(got.collect()) == bag(want.collect())
