@@ -91,7 +91,7 @@ def daily_run(
     store.write(validated.where(F.col("reject_reason").isNotNull()), REJECTED, ["crawl_date"], mode="append")
 
     conformed = store.stage(conform_trades(validated), "conformed")
-    sinks.upsert_facts(store, conformed, F.lit(started).cast("timestamp_ntz"))
+    sinks.upsert_facts(store, conformed, F.lit(started).cast("timestamp_ntz"), staged=True)
     symbols = merge_symbols(store.read(sinks.SYMBOLS), batch_symbol_dates(distinct_symbols(parsed)))
     sinks.replace_dimension(store, sinks.SYMBOLS, symbols)
 

@@ -409,11 +409,9 @@ def search_symbols(spark, root):
 
 def result_documents(spark, root):
     t = _t(spark, root)
-    facts, log = t.trade_facts, _runs(t)
-    summary = views.broker_summary(
-        _brokers(t), rollups.rollup(facts, log, "broker"), periods.eligible_periods(facts, log)
-    )
-    return reports.result_documents(summary, views.broker_drilldown(rollups.rollup(facts, log, "pair")))
+    grains = _pair_grains(t)
+    summary = views.broker_summary(_brokers(t), grains["broker"], periods.eligible_periods(t.trade_facts, _runs(t)))
+    return reports.result_documents(summary, views.broker_drilldown(grains["pair"]))
 
 
 def report_columns(spark, root):

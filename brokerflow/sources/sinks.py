@@ -62,22 +62,23 @@ def merge_facts(stored: DataFrame, batch: DataFrame, load_time: Column) -> DataF
     )
 
 
-def upsert_facts(store: TableStore, batch: DataFrame, load_time: Column) -> int:
+def upsert_facts(store: TableStore, batch: DataFrame, load_time: Column, staged: bool = False) -> int:
     """Merge a conformed batch into the stored facts; return its row count.
 
     Only the trade dates the batch touches are read and rewritten.  The
     batch is staged once so parsing runs a single time, and the merged
     dates are staged before they replace the stored partitions.  Replaying
     the same batch leaves the table unchanged; an empty batch rewrites
-    nothing.
+    nothing.  ``staged=True`` says the batch is already a staged copy.
     """
     mark = store.staging_mark()
-    staged = store.stage(batch.select(*FACT_KEY, *MEASURES, "crawl_timestamp"), "batch")
-    rows = staged.count()
+    rows_in = batch.select(*FACT_KEY, *MEASURES, "crawl_timestamp")
+    copy = rows_in if staged else store.stage(rows_in, "batch")
+    rows = copy.count()
     if rows > 0:
-        touched = staged.select("trade_date").distinct()
+        touched = copy.select("trade_date").distinct()
         stored = read_facts(store).join(F.broadcast(touched), "trade_date", "left_semi")
-        merged = merge_facts(stored, staged, load_time).select(*TRADE_FACTS.fieldNames())
+        merged = merge_facts(stored, copy, load_time).select(*TRADE_FACTS.fieldNames())
         store.replace_partitions(merged.sortWithinPartitions("trade_date", *FACT_KEY[:2]), FACTS, ["trade_date"])
     store.release_staged(mark)
     return rows
