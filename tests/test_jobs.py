@@ -62,3 +62,24 @@ def test_refresh_stores_the_same_movers_and_rollups_as_the_queries(spark, small)
     want = rollups.share_of_volume(facts, log)
     got = sinks.read_rollup(store, "pair").select(*want.columns)
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_daily_run_rerun_changes_nothing(spark, small):
+    from brokerflow.plans import daily
+    from brokerflow.sources import sinks
+    from brokerflow.sources.store import new_store
+
+    store = new_store(spark, "daily-rerun")
+    sinks.load_facts(store, read_table(spark, small, "trade_facts"))
+    store.write(read_table(spark, small, "symbol_master"), sinks.SYMBOLS)
+    store.write(read_table(spark, small, "run_events"), daily.RUN_LOG)
+    args = (read_table(spark, small, "broker_payloads"), read_table(spark, small, "broker_roster"), read_table(spark, small, "market_holidays"), store)
+    first = {r.crawl_date: r.status for r in daily.daily_run(*args).collect()}
+    facts = sinks.read_facts(store).drop("created_at").collect()
+    symbols = store.read(sinks.SYMBOLS).collect()
+    second = {r.crawl_date: (r.status, r.reason) for r in daily.daily_run(*args).collect()}
+    assert bag(sinks.read_facts(store).drop("created_at").collect()) == bag(facts)
+    assert bag(store.read(sinks.SYMBOLS).collect()) == bag(symbols)
+    for day, status in first.items():
+        if status == "success":
+            assert second[day] == ("skipped", "done")
