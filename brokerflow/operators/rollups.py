@@ -11,7 +11,7 @@ its rows before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerflow.functions.measures import fact_state, merge_state, share_pct, total, weighted_price
@@ -89,14 +89,22 @@ def with_share(pairs: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
+def pair_share(pairs: DataFrame) -> DataFrame:
+    """Pair rollup rows plus pct_of_symbol_volume from the pair rows alone.
+
+    A symbol's traded value in a period is the sum of its pairs' buy and
+    sell sums, so a window over (period, symbol) replaces the join to the
+    ticker rollup and the facts are scanned once.  A window partition holds
+    one symbol's brokers in one period: bounded by the broker roster.
+    """
+    gross = F.col("bval_sum") + F.col("sval_sum")
+    whole = F.sum(gross).over(Window.partitionBy("period", "symbol"))
+    return pairs.withColumn("pct_of_symbol_volume", share_pct(gross, whole))
+
+
 def share_of_volume(facts: DataFrame, runs: DataFrame) -> DataFrame:
     """Each pair's percent of its symbol's traded value per period."""
-    windows = period_windows(facts, runs)
-    state = period_state(facts, windows, GRAIN_KEYS["pair"])
-    grains = rollups_from_pairs(state)
-    return with_share(grains["pair"], grains["ticker"]).select(
-        "period", "broker_code", "symbol", "pct_of_symbol_volume"
-    )
+    return pair_share(rollup(facts, runs, "pair")).select("period", "broker_code", "symbol", "pct_of_symbol_volume")
 
 
 def daily_totals(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:

@@ -47,12 +47,8 @@ def _conformed(t: Tables) -> DataFrame:
     return payloads.conform_trades(payloads.validate_trades(_parsed(t)))
 
 
-def _pair_grains(t: Tables) -> dict[str, DataFrame]:
-    facts = t.trade_facts
-    windows = periods.period_windows(facts, _runs(t))
-    grains = rollups.rollups_from_pairs(rollups.period_state(facts, windows, rollups.GRAIN_KEYS["pair"]))
-    grains["pair"] = rollups.with_share(grains["pair"], grains["ticker"])
-    return grains
+def _pairs_with_share(t: Tables) -> DataFrame:
+    return rollups.pair_share(rollups.rollup(t.trade_facts, _runs(t), "pair"))
 
 
 def _now() -> dt.datetime:
@@ -384,7 +380,7 @@ def broker_drilldown(spark, root):
 
 def ticker_drilldown(spark, root):
     t = _t(spark, root)
-    return views.ticker_drilldown(_pair_grains(t)["pair"], _brokers(t))
+    return views.ticker_drilldown(_pairs_with_share(t), _brokers(t))
 
 
 def sorted_page(spark, root):
@@ -409,13 +405,16 @@ def search_symbols(spark, root):
 
 def result_documents(spark, root):
     t = _t(spark, root)
-    grains = _pair_grains(t)
-    summary = views.broker_summary(_brokers(t), grains["broker"], periods.eligible_periods(t.trade_facts, _runs(t)))
+    facts, log = t.trade_facts, _runs(t)
+    # both grains come from one pass over the facts, checkpointed once
+    state = rollups.period_state(facts, periods.period_windows(facts, log), rollups.GRAIN_KEYS["pair"]).checkpoint()
+    grains = rollups.rollups_from_pairs(state)
+    summary = views.broker_summary(_brokers(t), grains["broker"], periods.eligible_periods(facts, log))
     return reports.result_documents(summary, views.broker_drilldown(grains["pair"]))
 
 
 def report_columns(spark, root):
-    return reports.report_columns(_pair_grains(_t(spark, root))["pair"])
+    return reports.report_columns(_pairs_with_share(_t(spark, root)))
 
 
 # ---- pivots -------------------------------------------------------------------------
