@@ -185,9 +185,13 @@ def _prune(stretches: DataFrame, top_n: int) -> DataFrame:
 
 
 def newest_insights(history: DataFrame) -> DataFrame:
-    """Rows of the newest insight date of each insight type."""
-    newest = history.groupBy("insight_type").agg(F.max("insight_date").alias("insight_date"))
-    return history.join(newest, ["insight_type", "insight_date"], "left_semi")
+    """Rows of the newest insight date of each insight type.
+
+    One pass: a window per insight type (its rows are top-k per date, so
+    bounded by the calendar) marks the newest date.
+    """
+    newest = F.max("insight_date").over(Window.partitionBy("insight_type"))
+    return history.withColumn("_newest", newest).where(F.col("insight_date") == F.col("_newest")).drop("_newest")
 
 
 def latest_insights(history: DataFrame, brokers: DataFrame, limit: int = TOP_N) -> DataFrame:

@@ -17,24 +17,20 @@ def batch_summary(payloads: DataFrame, parsed: DataFrame, brokers: DataFrame) ->
     A roster code delivered when a payload of that date whose code matches
     it ignoring case gave at least one parsed row.  The roster is folded
     into one sorted array (a scalar subquery: its size is the member list of
-    the exchange), so failed codes are an array difference per date rather
-    than a roster-by-date grid.
+    the exchange), so delivered and failed codes are array filters per date
+    rather than a roster-by-date grid.
     """
-    roster = brokers.select(F.col("code"))
-    roster_codes = roster.agg(F.sort_array(F.collect_set("code")).alias("c")).scalar()
-    upper_roster = roster.select(F.upper("code").alias("_u"), "code")
-    delivered = (
-        parsed.select("crawl_date", F.upper("broker_code").alias("_u"))
-        .distinct()
-        .join(upper_roster, "_u")
-        .groupBy("crawl_date")
-        .agg(F.sort_array(F.collect_set("code")).alias("delivered_codes"))
+    roster_codes = brokers.agg(F.sort_array(F.collect_set("code")).alias("c")).scalar()
+    # one pass over the parsed rows: row count and the (upper-cased) codes
+    # that delivered, per date; the code set is bounded by the brokers
+    per_date = parsed.groupBy("crawl_date").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.collect_set(F.upper("broker_code")).alias("_codes")
     )
-    rows = parsed.groupBy("crawl_date").agg(F.count(F.lit(1)).alias("total_rows"))
     ts = F.col("crawl_timestamp").try_cast("timestamp_ntz")
     times = payloads.groupBy("crawl_date").agg(F.min(ts).alias("started"), F.max(ts).alias("ended"))
-    out = times.join(delivered, "crawl_date", "left").join(rows, "crawl_date", "left")
-    got = F.coalesce("delivered_codes", F.array().cast("array<string>"))
+    out = times.join(per_date, "crawl_date", "left").withColumn("_roster", roster_codes)
+    roster_codes = F.col("_roster")
+    got = F.filter(roster_codes, lambda c: F.coalesce(F.array_contains(F.col("_codes"), F.upper(c)), F.lit(False)))
     return out.select(
         "crawl_date",
         F.size(roster_codes).cast("bigint").alias("roster_size"),

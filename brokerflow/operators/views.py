@@ -161,14 +161,24 @@ def sorted_page(
 
 
 def page_counts(pairs: DataFrame, page: int = 1, limit: int = PAGE_SIZE) -> DataFrame:
-    """Totals, page counts and the shown row range of both drill-downs."""
+    """Totals, page counts and the shown row range of both drill-downs.
 
-    def counts(kind: str, key: str, other: str) -> DataFrame:
-        return pairs.groupBy(key, "period").agg(F.count_distinct(other).alias("total")).select(
-            F.lit(kind).alias("kind"), F.col(key).alias("key_value"), "period", "total"
-        )
-
-    rows = counts("broker", "broker_code", "symbol").unionByName(counts("symbol", "symbol", "broker_code"))
+    Pair rollup rows are unique per (period, broker, symbol), so a broker's
+    distinct symbols are its row count, and likewise for a symbol's
+    brokers.  Both counts come from one grouping-sets pass.
+    """
+    counted = pairs.groupingSets(
+        [[F.col("broker_code"), F.col("period")], [F.col("symbol"), F.col("period")]], "broker_code", "symbol", "period"
+    ).agg(F.count(F.lit(1)).alias("total"), F.grouping_id().alias("_g"))
+    # grouping_id bits follow (broker_code, symbol, period); the broker set
+    # leaves only symbol ungrouped, which is bit value 2
+    by_broker = F.col("_g") == 2
+    rows = counted.select(
+        F.when(by_broker, "broker").otherwise("symbol").alias("kind"),
+        F.when(by_broker, F.col("broker_code")).otherwise(F.col("symbol")).alias("key_value"),
+        "period",
+        "total",
+    )
     total = F.col("total")
     return rows.select(
         "kind",
