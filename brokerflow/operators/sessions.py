@@ -10,7 +10,7 @@ an equi-join plus a grouped min or max, with no global window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerflow.operators.runs import RUN_LOG_SQL
@@ -93,12 +93,22 @@ def session_gap_audit(facts: DataFrame, runs: DataFrame, holidays: DataFrame) ->
     per_date = facts.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("broker_code").alias("brokers")
     )
-    span = per_date.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    flagged = flag_days(calendar, holidays)
-    days = flagged.join(per_date.withColumnRenamed("trade_date", "day"), "day", "left").where(
-        F.col("is_trading_day") | F.col("fact_rows").isNotNull()
+    # each fact date also stands for the days up to the next fact date, so
+    # the calendar between the first and last date comes from the same pass
+    # (the window runs over one row per date: bounded by the calendar)
+    with_next = per_date.withColumn("_next", F.lead("trade_date").over(Window.orderBy("trade_date")))
+    spans = with_next.select(
+        "trade_date",
+        "fact_rows",
+        "brokers",
+        F.explode(F.sequence("trade_date", F.coalesce(F.date_sub("_next", 1), F.col("trade_date")))).alias("day"),
     )
+    own = F.col("day") == F.col("trade_date")
+    flagged = flag_days(
+        spans.select("day", F.when(own, F.col("fact_rows")).alias("fact_rows"), F.when(own, F.col("brokers")).alias("brokers")),
+        holidays,
+    )
+    days = flagged.where(F.col("is_trading_day") | F.col("fact_rows").isNotNull())
     ok = runs.where(F.col("status") == "success").select(F.col("crawl_date").alias("day")).distinct()
     return days.join(ok.withColumn("_ok", F.lit(True)), "day", "left").select(
         F.col("day").alias("date"),
