@@ -164,3 +164,18 @@ def test_publish_counts_match_the_rollups(spark, facts, runs):
     assert stored.count() == 4
     totals = store.read(sinks.DAILY_TOTALS).collect()
     assert [(r.trade_date, r.total_market_volume) for r in totals] == [(MON, D("460"))]
+
+
+def test_period_labels(facts, runs):
+    labels = ["today", "7d", "5", "d5", "0d", "invalid", "2d"]
+    got = {}
+    for r in periods.period_dates(facts, runs, labels).collect():
+        got.setdefault(r.period, []).append((r.rank, r.trade_date))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        "today": [(1, MON)],
+        "7d": [(1, MON), (2, FRI)],
+        "2d": [(1, MON), (2, FRI)],
+    }
+    eligible = {r.period for r in periods.eligible_periods(facts, runs, labels).collect()}
+    assert eligible == {"today", "2d"}
+    assert {r.period for r in periods.eligible_periods(facts, runs, labels, force=True).collect()} == {"today", "2d", "7d"}
