@@ -179,3 +179,24 @@ def test_period_labels(facts, runs):
     eligible = {r.period for r in periods.eligible_periods(facts, runs, labels).collect()}
     assert eligible == {"today", "2d"}
     assert {r.period for r in periods.eligible_periods(facts, runs, labels, force=True).collect()} == {"today", "2d", "7d"}
+
+
+def test_sorted_page_ascending_and_later_pages(facts, runs):
+    pairs = rollups.rollup(facts, runs, "pair").where("period = '2d'")
+    asc = views.sorted_page(pairs, sort="bavg", order="asc", page=1, limit=20).where("broker_code = 'YP'").orderBy("position")
+    # null prices sort last when ascending, then show as 0
+    assert [(r.position, r.symbol, r.bavg) for r in asc.collect()] == [(1, "BBRI", D("4500")), (2, "BBNI", D("0"))]
+    second = views.sorted_page(pairs, sort="netval", order="desc", page=2, limit=1).where("broker_code = 'YP'")
+    assert [(r.position, r.symbol) for r in second.collect()] == [(2, "BBNI")]
+    with pytest.raises(ValueError):
+        views.sorted_page(pairs, limit=101)
+    with pytest.raises(ValueError):
+        views.sorted_page(pairs, sort="volume")
+
+
+def test_page_counts_second_page(facts, runs):
+    pairs = rollups.rollup(facts, runs, "pair").where("period = '2d'")
+    got = {(r.kind, r.key_value): (r.total, r.pages, r.first_shown, r.last_shown) for r in views.page_counts(pairs, page=2, limit=1).collect()}
+    assert got[("broker", "YP")] == (2, 2, 2, 2)
+    assert got[("symbol", "BBNI")] == (2, 2, 2, 2)
+    assert got[("symbol", "TLKM")] == (1, 1, 2, 1)
