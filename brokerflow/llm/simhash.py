@@ -8,13 +8,13 @@ component.
 Links are found with an inverted index on byte positions. At most ``distance``
 of the eight bytes can differ between linked fingerprints, so at least
 ``8 - distance`` positions hold equal bytes. Equal fingerprints are merged
-first; each distinct one is then posted once for every choice of that many
-positions, so whatever meets in a posting has reached the guaranteed number of
-matches and only its bits remain to be compared.
+first. Each distinct one is then posted under the bytes at chosen triples of
+positions; the triples are such that any four positions contain one, so
+fingerprints with four equal bytes meet. Where two meet, their equal bytes are
+tallied, and only those with the guaranteed number are compared bit by bit.
 
-A posting of two is compared in place. The members of a larger one are compared
-with each other in one task, which returns a spanning forest instead of all
-pairs. Beyond ``crowd`` members, each of them names all fingerprints within half
+The members of a posting are compared with each other in one task, which returns
+a spanning forest instead of all pairs. Beyond ``crowd`` members, each of them names all fingerprints within half
 the distance of its own: two fingerprints are within the distance exactly if
 they name a common one, so every name links its members to the smallest of
 them. Work then grows with the number of members, not with its square.
@@ -77,6 +77,21 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
+def _triples() -> list[tuple[int, ...]]:
+    """Triples of the eight byte positions of which any four positions contain one.
+
+    The positions fall into three groups in a ring. A triple lies in one group,
+    or has two positions in a group and one in the next.
+    """
+    groups = [0, 0, 0, 1, 1, 1, 2, 2]
+    found = []
+    for triple in combinations(range(8), 3):
+        kinds = sorted(groups[i] for i in triple)
+        if len(set(kinds)) == 1 or len(set(kinds)) == 2 and (set(kinds) - {kinds[1]}) == {(kinds[1] + 1) % 3}:
+            found.append(triple)
+    return found
+
+
 def _forest(postings: DataFrame, distance: int) -> DataFrame:
     """Links that span the components inside each posting's ``members``."""
 
@@ -89,7 +104,9 @@ def _forest(postings: DataFrame, distance: int) -> DataFrame:
                     root, left = int(left[0]), left[1:]
                     reached = [root]
                     while reached and len(left):
-                        near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= distance
+                        changed = left ^ reached.pop()
+                        near = (changed.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1) >= 8 - distance
+                        near[near] = np.bitwise_count(changed[near].view(np.uint64)) <= distance
                         found, left = left[near].tolist(), left[~near]
                         reached.extend(found)
                         links.update((root, bits) for bits in found)
@@ -111,20 +128,19 @@ def _stars(crowded: DataFrame, distance: int) -> DataFrame:
 
 def links(distinct: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:
     """Pairs ``a, b`` that connect all distinct ``bits`` within ``distance`` of each other."""
-    if distance not in (2, 4, 6):
-        raise ValueError("distance must be 2, 4 or 6 bits")
-    choices = [_signed(sum(0xFF << 8 * byte for byte in c)) for c in combinations(range(8), 8 - distance)]
-    keys = [F.struct(F.lit(i).alias("i"), F.col("bits").bitwiseAND(F.lit(m)).alias("same")) for i, m in enumerate(choices)]
-    posted = distinct.select("bits", F.explode(F.array(*keys)).alias("key"))
-    postings = posted.groupBy("key").agg(F.count("*").alias("n"), F.min("bits").alias("a"), F.max("bits").alias("b"))
-    postings = postings.where("n > 1").checkpoint()
-    differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = postings.where("n = 2").select("a", "b").where(differing <= distance)
-    members = posted.join(postings.where(f"n > 2 and n <= {crowd}").select("key"), "key")
-    forest = _forest(members.groupBy("key").agg(F.collect_list("bits").alias("members")), distance)
-    found = pairs.union(forest)
-    if not postings.where(f"n > {crowd}").isEmpty():
-        crowded = posted.join(postings.where(f"n > {crowd}").select("key"), "key", "left_semi")
+    if distance not in (2, 4):
+        raise ValueError("distance must be 2 or 4 bits")
+    masks = [_signed(sum(0xFF << 8 * byte for byte in triple)) for triple in _triples()]
+    # a key holds the bytes at a triple and the triple's number; should two triples
+    # give one key by chance, that only costs a comparison
+    keys = [F.col("bits").bitwiseAND(F.lit(mask)).bitwiseXOR(F.lit(i)) for i, mask in enumerate(masks)]
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    posted = distinct.select("bits").repartition(tasks, "bits").select("bits", F.explode(F.array(*keys)).alias("key"))
+    shared = posted.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    members = posted.join(shared.where(f"n <= {crowd}").select("key"), "key")
+    found = _forest(members.groupBy("key").agg(F.collect_list("bits").alias("members")), distance)
+    if not shared.where(f"n > {crowd}").isEmpty():
+        crowded = posted.join(shared.where(f"n > {crowd}").select("key"), "key", "left_semi")
         found = found.union(_stars(crowded.select("bits").distinct(), distance))
     return found.distinct()
 
