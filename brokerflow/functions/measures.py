@@ -59,15 +59,15 @@ def merge_state(df: DataFrame, keys) -> DataFrame:
 
 
 def weighted_price(value: Column, qty: Column) -> Column:
-    """Money over implied quantity, 0 for a zero or missing divisor."""
+    """Money over implied quantity, 0 for a zero or missing divisor, null if it does not fit the column."""
     quotient = value.cast("double") / qty.cast("double")
-    return F.when(F.coalesce(qty, F.lit(0)) == 0, F.lit(0)).otherwise(quotient).cast(MONEY)
+    return F.when(F.coalesce(qty, F.lit(0)) == 0, F.lit(0)).otherwise(quotient).try_cast(MONEY)
 
 
 def share_pct(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half up to 4 places; null for a zero whole."""
     quotient = (part * 100).cast("double") / whole.cast("double")
-    return F.when(whole == 0, F.lit(None)).otherwise(quotient).cast(PCT)
+    return F.when(whole == 0, F.lit(None)).otherwise(quotient).try_cast(PCT)
 
 
 def total(c: str) -> Column:

@@ -88,7 +88,8 @@ def daily_run(
     batch = payloads.join(F.broadcast(todo), "crawl_date", "left_semi")
     parsed = store.stage(parse_trade_rows(batch), "parsed")
     validated = validate_trades(parsed)
-    store.write(validated.where(F.col("reject_reason").isNotNull()), REJECTED, ["crawl_date"], mode="append")
+    # a date that is loaded again replaces its own rejected rows
+    store.replace_partitions(validated.where(F.col("reject_reason").isNotNull()), REJECTED, ["crawl_date"])
 
     conformed = store.stage(conform_trades(validated), "conformed")
     sinks.upsert_facts(store, conformed, F.lit(started).cast("timestamp_ntz"), staged=True)

@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerflow.operators import dimensions, insights, payloads, periods, pivot, quality, reports, rollups, runs, sessions, views
+from brokerflow.operators import dimensions, insights, payloads, periods, pivot, quality, reports, rollups, runs, sessions, trends, views
 from brokerflow.plans import daily, migrate, refresh
 from brokerflow.sources import export, sinks
 from brokerflow.sources.store import new_store
-from brokerflow.sources.tables import Tables
+from brokerflow.sources.tables import Tables, stream_path
 from brokerflow.streaming import ingest, monitors
 
 SEARCH_TERM = "ka"
@@ -51,6 +51,21 @@ def _pairs_with_share(t: Tables) -> DataFrame:
     return rollups.pair_share(rollups.rollup(t.trade_facts, _runs(t), "pair"))
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str, partition_by=()) -> DataFrame:
+    """``rows`` written to a fresh store as table ``name`` and read back."""
+    store = new_store(spark, name)
+    store.write(rows, name, partition_by)
+    return store.read(name, rows.schema)
+
+
+def _quarantined(spark: SparkSession, rows: DataFrame, refused, name: str) -> DataFrame:
+    """``rows`` as stored once; the refused ones are also kept by crawl date in ``quarantine``."""
+    store = new_store(spark, name)
+    checked = store.stage(rows, name)
+    store.write(checked.where(refused), "quarantine", ["crawl_date"])
+    return checked
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
@@ -59,7 +74,8 @@ def _now() -> dt.datetime:
 
 
 def read_payloads(spark, root):
-    return payloads.body_status(_t(spark, root).broker_payloads)
+    status = payloads.body_status(_t(spark, root).broker_payloads)
+    return _quarantined(spark, status, F.col("body_status") != "ok", "read_payloads")
 
 
 def parse_trade_rows(spark, root):
@@ -67,9 +83,9 @@ def parse_trade_rows(spark, root):
 
 
 def validate_trades(spark, root):
-    return payloads.validate_trades(_parsed(_t(spark, root))).select(
-        "payload_id", "position", "broker_code", "symbol", "crawl_date", "reject_reason"
-    )
+    checked = payloads.validate_trades(_parsed(_t(spark, root)))
+    checked = _quarantined(spark, checked, F.col("reject_reason").isNotNull(), "validate_trades")
+    return checked.select("payload_id", "position", "broker_code", "symbol", "crawl_date", "reject_reason")
 
 
 def conform_trades(spark, root):
@@ -226,22 +242,24 @@ def payload_stream_ingest(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "payload_stream_ingest")
     ingest.seed_facts(store, t.trade_facts)
-    ingest.run_ingest(spark, root, store, store.path("_checkpoint"), glob="broker_payloads.parquet")
+    ingest.run_ingest(spark, stream_path(root, "broker_payloads"), store, store.path("_checkpoint"))
     return ingest.read_stream_facts(store)
 
 
 def stream_coverage_monitor(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "stream_coverage_monitor")
-    monitors.run_coverage_monitor(
-        spark, root, _brokers(t), store, store.path("_checkpoint"), glob="broker_payloads.parquet"
-    )
+    # there from the start, so that a stream without files gives an empty result
+    store.write(spark.createDataFrame([], monitors.COVERAGE_COLUMNS), monitors.COVERAGE)
+    landed = stream_path(root, "broker_payloads")
+    monitors.run_coverage_monitor(spark, landed, _brokers(t), store, store.path("_checkpoint"))
     return store.read(monitors.COVERAGE).select("crawl_date", "delivered", "roster_size", "coverage", "passed")
 
 
 def stream_run_state(spark, root):
     store = new_store(spark, "stream_run_state")
-    monitors.run_state_monitor(spark, root, store, store.path("_checkpoint"), glob="run_events.parquet")
+    store.write(_runs(_t(spark, root)).limit(0), monitors.RUN_STATE)
+    monitors.run_state_monitor(spark, stream_path(root, "run_events"), store, store.path("_checkpoint"))
     return store.read(monitors.RUN_STATE).select(
         "run_id", "crawl_date", "crawl_start", "crawl_end", "status", *runs.RUN_VALUES
     )
@@ -301,7 +319,7 @@ def calendar_period_filter(spark, root):
 
 def _rollup(spark, root, grain):
     t = _t(spark, root)
-    return rollups.rollup(t.trade_facts, _runs(t), grain)
+    return _stored(spark, rollups.rollup(t.trade_facts, _runs(t), grain), f"{grain}_rollup", ["period"])
 
 
 def broker_rollup(spark, root):
@@ -323,7 +341,7 @@ def share_of_volume(spark, root):
 
 def daily_totals(spark, root):
     t = _t(spark, root)
-    return rollups.daily_totals_with_latest(t.trade_facts, _runs(t))
+    return _stored(spark, rollups.daily_totals_with_latest(t.trade_facts, _runs(t)), "daily_totals")
 
 
 def market_stats(spark, root):
@@ -345,7 +363,22 @@ def consistency_audit(spark, root):
 
 def top_movers(spark, root):
     t = _t(spark, root)
-    return insights.top_movers(t.trade_facts, _runs(t))
+    movers = insights.top_movers(t.trade_facts, _runs(t))
+    return _stored(spark, movers, "top_movers", ["insight_date", "insight_type"])
+
+
+def broker_symbol_history(spark, root):
+    return trends.broker_symbol_history(_t(spark, root).trade_facts)
+
+
+def accumulation_streaks(spark, root):
+    t = _t(spark, root)
+    return trends.accumulation_streaks(t.trade_facts, periods.period_windows(t.trade_facts, _runs(t)))
+
+
+def broker_concentration(spark, root):
+    t = _t(spark, root)
+    return trends.broker_concentration(rollups.rollup(t.trade_facts, _runs(t), "pair"))
 
 
 def latest_insights(spark, root):

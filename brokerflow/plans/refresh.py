@@ -100,6 +100,6 @@ def restate_shares(store: TableStore) -> None:
     whole = tickers.select("period", "symbol", (F.col("total_bval") + F.col("total_sval")).alias("_whole"))
     part = F.col("bval_sum") + F.col("sval_sum")
     quotient = (part * 100).cast("double") / F.col("_whole").cast("double")
-    share = F.when(F.col("_whole") == 0, F.lit(None)).otherwise(quotient).cast(PCT)
+    share = F.when(F.col("_whole") == 0, F.lit(None)).otherwise(quotient).try_cast(PCT)
     rows = pairs.join(whole, ["period", "symbol"], "left").withColumn("pct_of_symbol_volume", share).drop("_whole")
     store.replace_table(rows.select(*pairs.columns), sinks.ROLLUP_TABLES["pair"], ["period"])

@@ -99,7 +99,8 @@ def publish_rollups(
     stay.  With ``keep_stale`` nothing is ever deleted: only keys present in
     the new result are replaced, as a store that only upserts behaves.
     Rollup tables are bounded by brokers x symbols x periods, so each is
-    rewritten from a staged copy, partitioned by period, one task per period.
+    rewritten from a staged copy, partitioned by period; a large period is
+    written by several tasks.
     """
     for grain, rows in grains.items():
         name = ROLLUP_TABLES[grain]
@@ -110,7 +111,7 @@ def publish_rollups(
             else:
                 keep = old.join(F.broadcast(periods.select("period")), "period", "left_anti")
             rows = rows.unionByName(keep)
-        store.replace_table(rows.repartition("period"), name, ["period"])
+        store.replace_table(rows.repartitionByRange("period", *ROLLUP_KEYS[grain]), name, ["period"])
 
 
 def read_rollup(store: TableStore, grain: str) -> DataFrame:

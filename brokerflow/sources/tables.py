@@ -23,6 +23,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def stream_path(root: str, name: str) -> str:
+    """Location of table ``name`` for a file stream.
+
+    A stream takes a folder or a pattern, not one file; as a pattern that only
+    fits the table itself, the location serves for a file and a folder alike.
+    """
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))

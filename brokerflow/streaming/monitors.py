@@ -19,6 +19,7 @@ from brokerflow.sources.store import TableStore
 from brokerflow.streaming.ingest import payload_stream
 
 COVERAGE = "coverage"
+COVERAGE_COLUMNS = "crawl_date string, delivered bigint, roster_size bigint, coverage double, passed boolean"
 RUN_STATE = "run_state"
 
 

@@ -98,3 +98,15 @@ def test_reports_and_batch_summary_match_python(spark, scale):
     for d, n_roster, n_ok, *_ in want:
         ok = n_ok / n_roster >= 0.8
         assert gate[d] == (ok, "success" if ok else "failed", "success" if ok else "partial_failure")
+
+
+def test_text_behind_a_body_makes_it_malformed(spark):
+    from brokerflow.operators.payloads import parsed_bodies
+    from brokerflow.schemas import BROKER_PAYLOADS
+
+    # made-up bodies
+    bodies = ['{"a": 1}', '{"a": 1} junk', '{"a": 1}, null', "", "[1, 2]"]
+    at = BROKER_PAYLOADS.fieldNames().index("body")
+    rows = [tuple(body if i == at else None for i in range(len(BROKER_PAYLOADS))) for body in bodies]
+    parsed = parsed_bodies(spark.createDataFrame(rows, BROKER_PAYLOADS))
+    assert [r[0] for r in parsed.selectExpr("v IS NOT NULL").collect()] == [True, False, False, False, True]

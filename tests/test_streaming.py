@@ -94,3 +94,22 @@ def test_run_state_equals_fold_whatever_the_order(spark):
     got = store.read(monitors.RUN_STATE).select(*cols).collect()
     want = runs.fold_runs(events).select(*cols).collect()
     assert bag(got) == bag(want), diff(got, want)
+
+
+def test_registered_streams_read_files_folders_and_empty_folders(spark, small, tmp_path):
+    from brokerflow.plans import jobs
+
+    split, empty = tmp_path / "split", tmp_path / "empty"
+    for folder in (split, empty):
+        folder.mkdir()
+        for name in ("trade_facts", "broker_roster"):
+            (folder / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    for name in ("broker_payloads", "run_events"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(str(split / f"{name}.parquet"))
+        (empty / f"{name}.parquet").mkdir()
+    for job in (jobs.payload_stream_ingest, jobs.stream_coverage_monitor, jobs.stream_run_state):
+        columns = [c for c in job(spark, small).columns if c != "created_at"]
+        one, parts = (job(spark, str(folder)).select(columns) for folder in (small, split))
+        assert one.count() > 0 and one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty()
+    assert jobs.stream_coverage_monitor(spark, str(empty)).isEmpty()
+    assert jobs.stream_run_state(spark, str(empty)).isEmpty()
