@@ -31,6 +31,9 @@ from brokerflow.llm.word_pieces import word_pieces
 PIECES = 49_408
 PAIR_BITS = 20
 PAIR_WEIGHT = 0.6
+# a bitmap of this many bits (16 MiB, whatever the corpus) tells which texts cannot be targets
+MARK_BITS = 27
+MARK_ROW = 32_768
 SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, loss_difference double"
 
 
@@ -72,6 +75,26 @@ def count_terms(texts: DataFrame, tokenizer: str) -> DataFrame:
     return counted.groupBy("term").agg(*(total.alias(name) for name, total in sums.items()))
 
 
+def mark_targets(rows: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``rows`` with ``target``: 1 if ``target_ids`` holds their ``doc_id``, else 0.
+
+    The hashes of all target ids form a bitmap of fixed size. Texts whose bit is
+    not set stay where they were read; only the others are shuffled to be looked
+    up by id.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS))
+    bitmap_row, bit = F.floor(place / MARK_ROW), place % MARK_ROW
+    chosen = target_ids.select(F.col("doc_id").cast("bigint")).distinct()
+    marks = chosen.groupBy(bitmap_row.alias("bitmap_row")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    possible = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    sifted = rows.withColumn("bitmap_row", bitmap_row).join(F.broadcast(marks), "bitmap_row", "left")
+    sifted = sifted.select(*rows.columns, possible.alias("possible"))
+    looked_up = sifted.where("possible").join(chosen.withColumn("target", F.lit(1)), "doc_id", "left")
+    others = sifted.where("NOT possible").select(*rows.columns, F.lit(0).alias("target"))
+    return others.unionByName(looked_up.select(*rows.columns, F.coalesce("target", F.lit(0)).alias("target")))
+
+
 def _losses(counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Nats that each token of a text costs under the model with the given counts."""
     single = counts[:PIECES]
@@ -86,10 +109,8 @@ def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str) -> DataFrame:
     """Losses of each of ``docs`` per token; ``target_ids`` names the documents of the target."""
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).select("doc_id", "text", half)
-    chosen = target_ids.select(F.col("doc_id").cast("bigint")).distinct().withColumn("target", F.lit(1))
-    marked = rows.join(chosen, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0)))
     # at most one row per piece and bucket, whatever the corpus
-    counts = count_terms(marked, tokenizer).toArrow()
+    counts = count_terms(mark_targets(rows, target_ids), tokenizer).toArrow()
     table = np.zeros((4, PIECES + (1 << PAIR_BITS)), np.float32)
     for row, name in enumerate(("all0", "all1", "target0", "target1")):
         table[row, counts["term"].to_numpy()] = counts[name].to_numpy()
