@@ -12,6 +12,9 @@ buckets, so a model's size is fixed, while the counts cover every token of every
 text. Documents are dealt into two halves, and each is scored with the counts of
 the other half, so no text is judged by a model that has seen it.
 
+Every text is encoded once. Its ids, two bytes each, are checkpointed, and both
+counting and scoring read them from there.
+
 Null text counts as empty; texts without tokens have null losses. Null ids and
 repeated rows are scored like any others. Without target texts, the target model
 is uniform.
@@ -44,21 +47,35 @@ def _pairs(ids: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
 
-def count_terms(texts: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id``, ``half`` (0 or 1) and ``ids`` (little-endian, 16 bits each) of each whole text."""
+
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_pieces(tokenizer)
+        for batch in batches:
+            found = pa.array([encoder.ids(text.as_py()).astype("<u2").tobytes() for text in batch["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["half"], found], names=["doc_id", "half", "ids"])
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    return rows.select("doc_id", half, "text").mapInArrow(ids, "doc_id bigint, half int, ids binary")
+
+
+def count_terms(texts: DataFrame) -> DataFrame:
     """``term`` with its count in each half of all texts (``all0``, ``all1``) and of target texts.
 
-    ``texts`` has ``text``, ``half`` (0 or 1) and ``target``. Terms below
+    ``texts`` has ``ids``, ``half`` and ``target``. Terms below
     ``PIECES`` are tokens, the others buckets of pairs. Each task sends one row
     per term that it met.
     """
     size = PIECES + (1 << PAIR_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = word_pieces(tokenizer), np.zeros((4, size), np.int64)
+        counts = np.zeros((4, size), np.int64)
         for batch in batches:
             terms: list[list[np.ndarray]] = [[], [], [], []]
-            for text, half, target in zip(batch["text"], batch["half"].to_pylist(), batch["target"].to_pylist()):
-                ids = encoder.ids(text.as_py())
+            for ids, half, target in zip(batch["ids"], batch["half"].to_pylist(), batch["target"].to_pylist()):
+                ids = np.frombuffer(ids.as_py(), "<u2")
                 terms[half + 2 * target] += [ids.astype(np.int64), PIECES + _pairs(ids)]
             for row, found in enumerate(terms):
                 if found:
@@ -67,7 +84,7 @@ def count_terms(texts: DataFrame, tokenizer: str) -> DataFrame:
         columns = [pa.array(met)] + [pa.array(row[met]) for row in counts]
         yield pa.RecordBatch.from_arrays(columns, names=["term", "rest0", "rest1", "target0", "target1"])
 
-    counted = texts.select("text", "half", "target").mapInArrow(
+    counted = texts.select("ids", "half", "target").mapInArrow(
         count, "term bigint, rest0 bigint, rest1 bigint, target0 bigint, target1 bigint"
     )
     sums = {f"all{h}": F.sum(F.col(f"rest{h}") + F.col(f"target{h}")) for h in (0, 1)}
@@ -95,39 +112,49 @@ def mark_targets(rows: DataFrame, target_ids: DataFrame) -> DataFrame:
     return others.unionByName(looked_up.select(*rows.columns, F.coalesce("target", F.lit(0)).alias("target")))
 
 
-def _losses(counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Nats that each token of a text costs under the model with the given counts."""
-    single = counts[:PIECES]
-    loss = (single[ids] + 1.0) / (single.sum() + PIECES)
-    seen = single[ids[:-1]]
-    follows = np.minimum(counts[PIECES + _pairs(ids)], seen) / np.maximum(seen, 1)
-    loss[1:] = np.where(seen > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * loss[1:], loss[1:])
-    return -np.log(loss)
+class Model:
+    """What each token costs under the counts of one half's texts."""
+
+    def __init__(self, counts: np.ndarray):
+        self.seen, self.pairs = counts[:PIECES], counts[PIECES:]
+        # after a token that was never seen, only how common the next one is counts
+        self.pair_share = PAIR_WEIGHT * (self.seen > 0) / np.maximum(self.seen, 1)
+        self.alone_share = 1 - PAIR_WEIGHT * (self.seen > 0)
+        self.alone = (self.seen + 1.0) / (self.seen.sum(dtype=np.float64) + PIECES)
+
+    def loss(self, ids: np.ndarray, pairs: np.ndarray) -> float:
+        """Mean nats per token of a text with the given ids and buckets of pairs."""
+        chance, before = self.alone[ids], ids[:-1]
+        chance[1:] *= self.alone_share[before]
+        chance[1:] += np.minimum(self.pairs[pairs], self.seen[before]) * self.pair_share[before]
+        return -float(np.log(chance).mean())
 
 
 def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str) -> DataFrame:
     """Losses of each of ``docs`` per token; ``target_ids`` names the documents of the target."""
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).select("doc_id", "text", half)
+    encoded = encode(docs, tokenizer).checkpoint()
     # at most one row per piece and bucket, whatever the corpus
-    counts = count_terms(mark_targets(rows, target_ids), tokenizer).toArrow()
+    counts = count_terms(mark_targets(encoded, target_ids)).toArrow()
     table = np.zeros((4, PIECES + (1 << PAIR_BITS)), np.float32)
     for row, name in enumerate(("all0", "all1", "target0", "target1")):
         table[row, counts["term"].to_numpy()] = counts[name].to_numpy()
     models = docs.sparkSession.sparkContext.broadcast(table)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = word_pieces(tokenizer), models.value
+        all0, all1, target0, target1 = map(Model, models.value)
+        # a text is judged by the other half's counts
+        judges = ((target1, all1), (target0, all0))
         for batch in batches:
             sizes, target, background = [], [], []
-            for text, half in zip(batch["text"], batch["half"].to_pylist()):
-                ids = encoder.ids(text.as_py())
+            for ids, half in zip(batch["ids"], batch["half"].to_pylist()):
+                ids = np.frombuffer(ids.as_py(), "<u2")
+                pairs = _pairs(ids)
                 sizes.append(len(ids))
-                target.append(float(_losses(counts[3 - half], ids).mean()) if len(ids) else None)
-                background.append(float(_losses(counts[1 - half], ids).mean()) if len(ids) else None)
+                for losses_of, model in zip((target, background), judges[half]):
+                    losses_of.append(model.loss(ids, pairs) if len(ids) else None)
             difference = [None if t is None else t - b for t, b in zip(target, background)]
             columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.float64()) for c in (target, background, difference))]
             names = ["doc_id", "n_tokens", "target_loss", "background_loss", "loss_difference"]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
 
-    return rows.mapInArrow(losses, SCORES)
+    return encoded.mapInArrow(losses, SCORES)
