@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerflow.operators.runs import latest_success
+from brokerflow.schemas import FACT_KEY, MEASURES
 
 COVERAGE_THRESHOLD = 0.8
 """Share of roster brokers that must deliver rows for a batch to succeed."""
@@ -81,6 +82,28 @@ def consistency_audit(eligible: DataFrame, totals: DataFrame, runs: DataFrame) -
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def recrawl_changes(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keys whose measures a conformed ``batch`` changes, adds or no longer lists.
+
+    Only brokers and dates with rows on both sides are compared. The batch is
+    small beside the facts, so its brokers and dates select the facts first.
+    """
+    crawl = ["broker_code", "trade_date"]
+    stored = facts.join(batch.select(*crawl).distinct(), crawl, "left_semi")
+    old = stored.select(*FACT_KEY, F.struct(*MEASURES).alias("old"))
+    new = batch.join(stored.select(*crawl).distinct(), crawl, "left_semi").select(*FACT_KEY, F.struct(*MEASURES).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").otherwise("changed")
+    return (
+        old.join(new, list(FACT_KEY), "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            *FACT_KEY,
+            change.alias("change"),
+            *(F.col(f"{side}.{m}").alias(f"{side}_{m}") for side in ("old", "new") for m in MEASURES),
+        )
+    )
+
+
 def duplicate_keys(legacy: DataFrame) -> DataFrame:
     """Fact keys that repeat once the side column is dropped."""
     return (

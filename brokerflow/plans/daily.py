@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerflow.operators.dimensions import batch_symbol_dates, broker_dimension, merge_symbols
@@ -37,38 +37,42 @@ RESULT_SCHEMA = (
 )
 
 
-def _events(rows: DataFrame, status, at: dt.datetime, values: bool) -> DataFrame:
-    """Run events for (run_id, crawl_date, ...) rows, all at one time."""
-    def value(c: str):
-        return (F.col(c) if values else F.lit(None)).cast("bigint")
-
+def _events(rows: DataFrame, status: Column | str, at: dt.datetime, **values: Column | str) -> DataFrame:
+    """Run events for ``rows`` (``run_id, crawl_date``), all at one time; values that are not given stay unchanged."""
+    status = F.lit(status) if isinstance(status, str) else status
+    kinds = {"total_rows": "bigint", "successful_brokers": "bigint", "failed_brokers": "bigint", "error_message": "string"}
     return rows.select(
         "run_id",
         "crawl_date",
         F.lit(at).cast("timestamp_ntz").alias("event_time"),
-        (F.lit(status) if isinstance(status, str) else status).alias("status"),
-        value("total_rows").alias("total_rows"),
-        value("delivered").alias("successful_brokers"),
-        value("failed").alias("failed_brokers"),
-        F.lit(None).cast("string").alias("error_message"),
+        status.alias("status"),
+        *(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in kinds.items()),
     )
 
 
+def low_coverage() -> Column:
+    """Why a date with too few brokers failed."""
+    percent = F.coalesce(F.try_divide(100 * F.col("delivered"), F.col("roster_size")), F.lit(0.0))
+    return F.format_string("Low success rate: %.1f%% (%d/%d brokers)", percent, "delivered", "roster_size")
+
+
 def daily_run(
     payloads: DataFrame,
     roster: DataFrame,
     holidays: DataFrame,
     store: TableStore,
     clock=dt.datetime.now,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Run the daily job over every landed crawl date; one row per date.
 
     ``store`` holds the fact table, the symbol dimension and the run log
     (``run_events``); rollups, totals and insights are written there too.
+    Given ``facts`` are a table outside the store: it stays as it is, and only
+    the loaded dates are written to the store.
     """
     started = clock()
     runs = fold_runs(store.read(RUN_LOG, RUN_EVENTS))
-    brokers = broker_dimension(roster)
 
     landed = payloads.select(
         "crawl_date", F.try_to_date(F.col("crawl_date"), "yyyy-MM-dd").alias("day")
@@ -83,52 +87,19 @@ def daily_run(
         )
     )
     plan = store.stage(plan.select("crawl_date", "day", "reason"), "plan")
-    todo = plan.where(F.col("reason").isNull()).select("crawl_date")
-
-    batch = payloads.join(F.broadcast(todo), "crawl_date", "left_semi")
-    parsed = store.stage(parse_trade_rows(batch), "parsed")
-    validated = validate_trades(parsed)
-    # a date that is loaded again replaces its own rejected rows
-    store.replace_partitions(validated.where(F.col("reject_reason").isNotNull()), REJECTED, ["crawl_date"])
 
-    conformed = store.stage(conform_trades(validated), "conformed")
-    sinks.upsert_facts(store, conformed, F.lit(started).cast("timestamp_ntz"), staged=True)
-    symbols = merge_symbols(store.read(sinks.SYMBOLS), batch_symbol_dates(distinct_symbols(parsed)))
-    sinks.replace_dimension(store, sinks.SYMBOLS, symbols)
-
-    summary = store.stage(batch_summary(batch, parsed, brokers), "summary")
-    gate = coverage_gate(summary).join(
-        summary.select("crawl_date", "delivered", "roster_size", "failed", "total_rows"), "crawl_date"
-    )
-    written = conformed.groupBy("trade_date").agg(F.count(F.lit(1)).alias("valid_rows"))
-    processed = store.stage(
-        todo.join(gate, "crawl_date", "left")
-        .join(plan.select("crawl_date", "day"), "crawl_date")
-        .join(written.withColumnRenamed("trade_date", "day"), "day", "left"),
-        "processed",
-    )
-
-    # open one run per processed date
+    # a run is open before its date's load starts, so that a crash leaves a trace
     next_id = runs.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
-    opened = processed.select(
-        # numbering the processed dates of one batch: a handful of rows
-        (F.lit(next_id) + F.row_number().over(Window.orderBy("day")) - 1).cast("bigint").alias("run_id"),
-        F.col("day").alias("crawl_date"),
-        F.coalesce("log_status", F.lit("failed")).alias("log_status"),
-        "total_rows",
-        "delivered",
-        "failed",
-    )
+    # numbering the dates of one batch: a handful of rows
+    number = F.lit(next_id) + F.row_number().over(Window.orderBy("day")) - 1
+    opened = plan.where(F.col("reason").isNull()).select(number.cast("bigint").alias("run_id"), F.col("day").alias("crawl_date"))
     opened = store.stage(opened, "opened")
-    store.write(_events(opened, "running", started, values=False), RUN_LOG, mode="append")
-
-    passed = opened.where(F.col("log_status") == "success")
-    if passed.limit(1).count() > 0:
-        # the refresh sees the run log as it will read once these runs close
-        closing = _events(passed, "success", started, values=True)
-        log_after = fold_runs(store.read(RUN_LOG, RUN_EVENTS).unionByName(closing))
-        refresh_all(sinks.read_facts(store), log_after, store)
-    store.write(_events(opened, F.col("log_status"), clock(), values=True), RUN_LOG, mode="append")
+    store.write(_events(opened, "running", started), RUN_LOG, mode="append")
+    try:
+        processed = _load_dates(payloads, roster, plan, opened, store, facts, started, clock)
+    except Exception as error:
+        store.write(_events(opened, "failed", clock(), error_message=F.lit(str(error))), RUN_LOG, mode="append")
+        raise
 
     status = (
         F.when(F.col("reason").isNotNull(), "skipped")
@@ -149,3 +120,55 @@ def daily_run(
     store.release_staged()
     return store.read(RUN_RESULT)
 
+
+def _load_dates(
+    payloads: DataFrame,
+    roster: DataFrame,
+    plan: DataFrame,
+    opened: DataFrame,
+    store: TableStore,
+    facts: DataFrame | None,
+    started: dt.datetime,
+    clock,
+) -> DataFrame:
+    """Load the planned dates, refresh if any passed, close their runs; one row per date with its outcome."""
+    todo = plan.where(F.col("reason").isNull()).select("crawl_date")
+    batch = payloads.join(F.broadcast(todo), "crawl_date", "left_semi")
+    parsed = store.stage(parse_trade_rows(batch), "parsed")
+    validated = validate_trades(parsed)
+    # a date that is loaded again replaces its own rejected rows
+    store.replace_partitions(validated.where(F.col("reject_reason").isNotNull()), REJECTED, ["crawl_date"])
+
+    conformed = store.stage(conform_trades(validated), "conformed")
+    load_time = F.lit(started).cast("timestamp_ntz")
+    if facts is None:
+        sinks.upsert_facts(store, conformed, load_time, staged=True)
+        facts = sinks.read_facts(store)
+    else:
+        facts = sinks.overlay_facts(store, facts, conformed, load_time)
+    symbols = merge_symbols(store.read(sinks.SYMBOLS), batch_symbol_dates(distinct_symbols(parsed)))
+    sinks.replace_dimension(store, sinks.SYMBOLS, symbols)
+
+    summary = store.stage(batch_summary(batch, parsed, broker_dimension(roster)), "summary")
+    written = conformed.groupBy(F.col("trade_date").alias("day")).agg(F.count("*").alias("valid_rows"))
+    processed = store.stage(
+        plan.where(F.col("reason").isNull())
+        .select("crawl_date", "day")
+        .join(summary.select("crawl_date", "delivered", "roster_size", "failed"), "crawl_date", "left")
+        .join(coverage_gate(summary).select("crawl_date", "passed"), "crawl_date", "left")
+        .join(written, "day", "left")
+        .fillna({"passed": False, "valid_rows": 0}),
+        "processed",
+    )
+
+    closing = opened.join(processed.drop("crawl_date").withColumnRenamed("day", "crawl_date"), "crawl_date")
+    counts = {"total_rows": F.col("valid_rows"), "successful_brokers": F.col("delivered"), "failed_brokers": F.col("failed")}
+    passed = closing.where("passed")
+    if not passed.isEmpty():
+        # the refresh sees the run log as it will read once these runs close
+        log_after = fold_runs(store.read(RUN_LOG, RUN_EVENTS).unionByName(_events(passed, "success", started, **counts)))
+        refresh_all(facts, log_after, store)
+    status = F.when(F.col("passed"), "success").otherwise("failed")
+    reason = F.when(~F.col("passed"), low_coverage())
+    store.write(_events(closing, status, clock(), **counts, error_message=reason), RUN_LOG, mode="append")
+    return processed

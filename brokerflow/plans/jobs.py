@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerflow.operators import dimensions, insights, payloads, periods, pivot, quality, reports, rollups, runs, sessions, trends, views
+from brokerflow.operators import dimensions, followers, insights, payloads, periods, pivot, quality, reports, rollups, runs, sessions, trends, views
 from brokerflow.plans import daily, migrate, refresh
 from brokerflow.sources import export, sinks
 from brokerflow.sources.store import new_store
@@ -115,9 +115,8 @@ def coverage_gate(spark, root):
 def upsert_trades(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "upsert_trades")
-    sinks.load_facts(store, t.trade_facts)
-    sinks.upsert_facts(store, _conformed(t), F.lit(_now()).cast("timestamp_ntz"))
-    return sinks.read_facts(store)
+    batch = store.stage(_conformed(t), "batch")
+    return sinks.overlay_facts(store, t.trade_facts, batch, F.lit(_now()).cast("timestamp_ntz"))
 
 
 def upsert_symbols(spark, root):
@@ -201,9 +200,9 @@ def refresh_keep_stale(spark, root):
     store = new_store(spark, "refresh_keep_stale")
     log = _runs(t)
     refresh.refresh_all(t.trade_facts, log, store, keep_stale=True)
-    sinks.load_facts(store, t.trade_facts)
-    sinks.upsert_facts(store, _conformed(t), F.lit(_now()).cast("timestamp_ntz"))
-    refresh.refresh_all(sinks.read_facts(store), log, store, keep_stale=True)
+    batch = store.stage(_conformed(t), "batch")
+    facts = sinks.overlay_facts(store, t.trade_facts, batch, F.lit(_now()).cast("timestamp_ntz"))
+    refresh.refresh_all(facts, log, store, keep_stale=True)
     return sinks.read_rollup(store, "pair").select(
         "period",
         "broker_code",
@@ -219,13 +218,30 @@ def refresh_keep_stale(spark, root):
     )
 
 
-def daily_run(spark, root):
+def _daily_run(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "daily_run")
-    sinks.load_facts(store, t.trade_facts)
     store.write(t.symbol_master, sinks.SYMBOLS)
     store.write(t.run_events, daily.RUN_LOG)
-    return daily.daily_run(t.broker_payloads, t.broker_roster, t.market_holidays, store)
+    return daily.daily_run(t.broker_payloads, t.broker_roster, t.market_holidays, store, facts=t.trade_facts), store
+
+
+def daily_run(spark, root):
+    return _daily_run(spark, root)[0]
+
+
+def daily_run_log(spark, root):
+    """The records of the runs that the daily job opens."""
+    store = _daily_run(spark, root)[1]
+    log = runs.fold_runs(store.read(daily.RUN_LOG))
+    opened = log.join(_t(spark, root).run_events.select("run_id").distinct(), "run_id", "left_anti")
+    return opened.select("crawl_date", "status", *runs.RUN_VALUES)
+
+
+def recrawl_changes(spark, root):
+    t = _t(spark, root)
+    batch = new_store(spark, "recrawl_changes").stage(_conformed(t), "batch")
+    return quality.recrawl_changes(t.trade_facts, batch)
 
 
 def backfill_insights(spark, root):
@@ -381,6 +397,14 @@ def broker_concentration(spark, root):
     return trends.broker_concentration(rollups.rollup(t.trade_facts, _runs(t), "pair"))
 
 
+def broker_similarity(spark, root):
+    return followers.broker_similarity(_t(spark, root).trade_facts)
+
+
+def broker_track_record(spark, root):
+    return followers.broker_track_record(_t(spark, root).trade_facts)
+
+
 def latest_insights(spark, root):
     t = _t(spark, root)
     return insights.latest_insights(insights.top_movers(t.trade_facts, _runs(t)), _brokers(t))

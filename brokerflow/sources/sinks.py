@@ -84,6 +84,18 @@ def upsert_facts(store: TableStore, batch: DataFrame, load_time: Column, staged:
     return rows
 
 
+def overlay_facts(store: TableStore, facts: DataFrame, batch: DataFrame, load_time: Column) -> DataFrame:
+    """``facts`` after merging a staged ``batch``, without copying the table.
+
+    Only the merged trade dates are written, to ``store``. All other dates are
+    read from where ``facts`` lies, which stays as it is.
+    """
+    touched = F.broadcast(batch.select("trade_date").distinct())
+    merged = merge_facts(facts.join(touched, "trade_date", "left_semi"), batch, load_time)
+    store.write(fact_layout(merged.select(*TRADE_FACTS.fieldNames())), FACTS, ["trade_date"])
+    return facts.join(touched, "trade_date", "left_anti").select(*TRADE_FACTS.fieldNames()).unionByName(read_facts(store))
+
+
 def replace_dimension(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     """Replace a small dimension table from a staged copy; return it."""
     store.replace_table(rows, name)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from brokerflow.operators import payloads
 from brokerflow.plans import jobs
 from brokerflow.sources.tables import read_table
@@ -76,10 +78,61 @@ def test_daily_run_rerun_changes_nothing(spark, small):
     args = (read_table(spark, small, "broker_payloads"), read_table(spark, small, "broker_roster"), read_table(spark, small, "market_holidays"), store)
     first = {r.crawl_date: r.status for r in daily.daily_run(*args).collect()}
     facts = sinks.read_facts(store).drop("created_at").collect()
+    rejected = store.read(daily.REJECTED).collect()
     symbols = store.read(sinks.SYMBOLS).collect()
     second = {r.crawl_date: (r.status, r.reason) for r in daily.daily_run(*args).collect()}
     assert bag(sinks.read_facts(store).drop("created_at").collect()) == bag(facts)
     assert bag(store.read(sinks.SYMBOLS).collect()) == bag(symbols)
+    assert bag(store.read(daily.REJECTED).collect()) == bag(rejected)
     for day, status in first.items():
         if status == "success":
             assert second[day] == ("skipped", "done")
+
+
+def test_runs_that_fail_stay_visible(spark, small):
+    log = {r.crawl_date: r for r in jobs.daily_run_log(spark, small).collect()}
+    results = {r.crawl_date: r for r in jobs.daily_run(spark, small).where("reason IS NULL").collect()}
+    assert log.keys() == results.keys()
+    for day, r in results.items():
+        assert (log[day].total_rows, log[day].successful_brokers) == (r.valid_rows, r.delivered)
+        share = f"{100 * r.delivered / r.roster_size:.1f}% ({r.delivered}/{r.roster_size} brokers)"
+        failed = ("failed", f"Low success rate: {share}")
+        assert (log[day].status, log[day].error_message) == (("success", None) if r.status == "success" else failed)
+    assert "Low success rate: 78.9% (71/90 brokers)" in {r.error_message for r in log.values()}
+
+
+def test_a_crash_during_the_load_is_logged(spark, small, monkeypatch):
+    from brokerflow.operators.runs import fold_runs
+    from brokerflow.plans import daily
+    from brokerflow.sources.store import new_store
+
+    def broken(batch):
+        raise RuntimeError("no space left")
+
+    monkeypatch.setattr(daily, "parse_trade_rows", broken)
+    store = new_store(spark, "daily-crash")
+    store.write(read_table(spark, small, "run_events").limit(0), daily.RUN_LOG)
+    tables = [read_table(spark, small, name) for name in ("broker_payloads", "broker_roster", "market_holidays")]
+    with pytest.raises(RuntimeError):
+        daily.daily_run(*tables, store)
+    log = fold_runs(store.read(daily.RUN_LOG)).collect()
+    assert log and {(r.status, r.error_message) for r in log} == {("failed", "no space left")}
+
+
+def test_upsert_writes_only_touched_dates(spark, small):
+    from brokerflow.schemas import MEASURES
+    from brokerflow.sources import sinks
+    from brokerflow.sources.store import new_store
+    from pyspark.sql import functions as F
+
+    facts = read_table(spark, small, "trade_facts")
+    first = facts.orderBy("trade_date", "broker_code", "symbol").first()
+    batch = facts.where((F.col("trade_date") == first.trade_date) & (F.col("symbol") == first.symbol)).withColumn("netval", F.lit(7).cast("decimal(15,4)"))
+    store = new_store(spark, "overlay")
+    merged = sinks.overlay_facts(store, facts, store.stage(batch, "batch"), F.lit(None).cast("timestamp_ntz"))
+    folders = [name for name in os.listdir(store.path(sinks.FACTS)) if name.startswith("trade_date")]
+    assert folders == [f"trade_date={first.trade_date}"]
+    keys = ["broker_code", "symbol", "trade_date"]
+    want = facts.join(batch.select(keys), keys, "left_anti").unionByName(batch)
+    columns = [*keys, *MEASURES, "created_at"]
+    assert bag(merged.select(columns).collect()) == bag(want.select(columns).collect())
