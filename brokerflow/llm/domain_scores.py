@@ -12,8 +12,8 @@ buckets, so a model's size is fixed, while the counts cover every token of every
 text. Documents are dealt into two halves, and each is scored with the counts of
 the other half, so no text is judged by a model that has seen it.
 
-Every text is encoded once. Its ids, two bytes each, are checkpointed, and both
-counting and scoring read them from there.
+Texts are encoded once for counting and again for scoring: keeping the ids of a
+whole corpus in between takes more disk than the second encoding is worth.
 
 Null text counts as empty; texts without tokens have null losses. Null ids and
 repeated rows are scored like any others. Without target texts, the target model
@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from brokerflow.llm.word_pieces import word_pieces
 
@@ -47,18 +48,17 @@ def _pairs(ids: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, ``half`` (0 or 1) and ``ids`` (little-endian, 16 bits each) of each whole text."""
+def encode(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """``texts`` with ``ids`` (little-endian, 16 bits each) in the place of ``text``."""
+    kept = [StructField(field.name, field.dataType) for field in texts.schema if field.name != "text"]
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_pieces(tokenizer)
+        encoder, names = word_pieces(tokenizer), [field.name for field in kept]
         for batch in batches:
             found = pa.array([encoder.ids(text.as_py()).astype("<u2").tobytes() for text in batch["text"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["half"], found], names=["doc_id", "half", "ids"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), found], names=[*names, "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
-    return rows.select("doc_id", half, "text").mapInArrow(ids, "doc_id bigint, half int, ids binary")
+    return texts.mapInArrow(ids, StructType([*kept]).add("ids", "binary"))
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
@@ -132,9 +132,10 @@ class Model:
 
 def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str) -> DataFrame:
     """Losses of each of ``docs`` per token; ``target_ids`` names the documents of the target."""
-    encoded = encode(docs, tokenizer).checkpoint()
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).select("doc_id", "text", half)
     # at most one row per piece and bucket, whatever the corpus
-    counts = count_terms(mark_targets(encoded, target_ids)).toArrow()
+    counts = count_terms(encode(mark_targets(rows, target_ids), tokenizer)).toArrow()
     table = np.zeros((4, PIECES + (1 << PAIR_BITS)), np.float32)
     for row, name in enumerate(("all0", "all1", "target0", "target1")):
         table[row, counts["term"].to_numpy()] = counts[name].to_numpy()
@@ -157,4 +158,4 @@ def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str) -> DataFrame:
             names = ["doc_id", "n_tokens", "target_loss", "background_loss", "loss_difference"]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
 
-    return encoded.mapInArrow(losses, SCORES)
+    return encode(rows, tokenizer).mapInArrow(losses, SCORES)
