@@ -7,7 +7,7 @@ most k rows per list to the final ranking whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerflow.functions.measures import fact_state, weighted_price, with_quantity
@@ -15,6 +15,7 @@ from brokerflow.operators.periods import fact_dates, newest_dates
 from brokerflow.operators.rollups import BROKER_ROLLUP_SQL
 from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
 from brokerflow.schemas import MEASURES, MONEY
+from brokerflow.sources.store import TableStore
 
 MOVER_LISTS = (("top_netval_5d", 5), ("top_netval_month", 30))
 """Insight types and their look-back in trade dates."""
@@ -77,7 +78,7 @@ def top_movers(facts: DataFrame, runs: DataFrame, lists=MOVER_LISTS, top_n: int
     )
 
 
-def backfill_insights(facts: DataFrame, lists=MOVER_LISTS, top_n: int = TOP_N) -> DataFrame:
+def backfill_insights(facts: DataFrame, store: TableStore, lists=MOVER_LISTS, top_n: int = TOP_N) -> DataFrame:
     """Top movers for every trade date D as if D were the reference date.
 
     Each list of D covers the ``days`` newest distinct trade dates not after
@@ -91,6 +92,8 @@ def backfill_insights(facts: DataFrame, lists=MOVER_LISTS, top_n: int = TOP_N) -
     and the running window both reuse that partitioning, and a pair's
     partition holds at most four events per trade date.  Only the per-task
     top-k of each (D, list) travels to the final ranking.
+
+    The totals rows are staged in ``store``; release them once the result is written.
     """
     dates = fact_dates(facts)
     kinds = F.array(*[F.struct(F.lit(t).alias("insight_type"), F.lit(d).alias("days")) for t, d in lists])
@@ -143,19 +146,24 @@ def backfill_insights(facts: DataFrame, lists=MOVER_LISTS, top_n: int = TOP_N) -
         "sq",
     )
     # both the floors and the expansion read the stretches: cut the lineage once
-    held = _prune(stretches.checkpoint(), top_n)
+    held = _prune(store.stage(stretches, "stretches"), top_n)
     held = held.select(
         "insight_type", "symbol", "broker_code", F.explode(F.sequence("lo", "hi")).alias("u"), "net", "b", "s", "bq", "sq", "floor"
     )
     # per date, drop what falls below that date's bound (nulls rank first and stay)
     held = held.where(
-        F.col("net").isNull() | F.try_element_at("floor", F.col("u")).isNull() | (F.col("net") >= F.try_element_at("floor", F.col("u")))
+        F.col("net").isNull() | _floor(F.col("u")).isNull() | (F.col("net") >= _floor(F.col("u")))
     ).drop("floor")
     named = held.join(F.broadcast(dates.select((-F.col("rank")).alias("u"), F.col("trade_date").alias("insight_date"))), "u")
     ranked = rank_movers(named, ("insight_date", "insight_type"), top_n)
     return ranked.select(*INSIGHT_COLUMNS)
 
 
+def _floor(u: Column) -> Column:
+    """The floor of date index ``u``: index -1 comes first in the list."""
+    return F.get("floor", -1 - u)
+
+
 def _prune(stretches: DataFrame, top_n: int) -> DataFrame:
     """Drop stretches that cannot reach the top ``top_n`` on any date they cover.
 
@@ -163,8 +171,9 @@ def _prune(stretches: DataFrame, top_n: int) -> DataFrame:
     value among them is a lower bound ("floor") of the true ``top_n``-th
     value on D.  A stretch whose value is below the floor of every date it
     covers never ranks; one that covers a date without a floor always stays.
-    The floors are one value per list and date, gathered into one map per
-    list and broadcast: their size is bounded by the calendar.
+    The floors are one value per list and date, gathered into one array per
+    list, in order of date index, and broadcast: their size is bounded by the
+    calendar.
     """
     best = Window.partitionBy("insight_type", "lo").orderBy(F.col("net").desc())
     floors = (
@@ -175,10 +184,12 @@ def _prune(stretches: DataFrame, top_n: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_k"), F.min("net").alias("_t"))
         .where(F.col("_k") == top_n)
         .groupBy("insight_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct("lo", "_t"))).alias("floor"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("lo", "_t"))).alias("_at"))
     )
+    places = F.sequence(F.lit(-1), F.array_min(F.map_keys("_at")), F.lit(-1))
+    floors = floors.select("insight_type", F.transform(places, lambda u: F.try_element_at("_at", u)).alias("floor"))
     span = F.sequence(F.col("lo"), F.col("hi"))
-    bounds = F.transform(span, lambda u: F.try_element_at(F.col("floor"), u))
+    bounds = F.transform(span, _floor)
     has_gap = F.exists(bounds, lambda t: t.isNull())
     keep = F.col("net").isNull() | F.col("floor").isNull() | has_gap | (F.col("net") >= F.array_min(bounds))
     return stretches.join(F.broadcast(floors), "insight_type", "left").where(keep)

@@ -58,8 +58,11 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
     """Envelope plus the parsed body ``v`` (null when not valid JSON).
 
     The parser stops after the first value; parsed as the only item of a list,
-    a body with anything behind its value is seen to be invalid.
+    a body with anything behind its value is seen to be invalid.  A repeated
+    key is valid JSON and its last value counts; Spark's parser refuses it
+    unless the session says otherwise.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     items = payloads.select(*ENVELOPE, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("items"))
     only = F.try_variant_get("items", "$[1]", "variant").isNull()
     return items.select(*ENVELOPE, F.when(only, F.try_variant_get("items", "$[0]", "variant")).alias("v"))

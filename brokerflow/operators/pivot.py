@@ -44,6 +44,18 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_facts(requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """Facts whose broker and symbol are both named by some request.
+
+    No other rows reach a pivot, so they need no rollup.
+    """
+    wanted = clean_requests(requests)
+    for names, column in (("brokers", "broker_code"), ("symbols", "symbol")):
+        named = wanted.select(F.explode(names).alias("name")).select(F.col("name.member").alias(column)).distinct()
+        facts = facts.join(named, column, "left_semi")
+    return facts
+
+
 def _metric(pairs: DataFrame) -> DataFrame:
     return pairs.select("period", "broker_code", "symbol", *METRICS.values())
 

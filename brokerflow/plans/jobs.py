@@ -247,7 +247,8 @@ def recrawl_changes(spark, root):
 def backfill_insights(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "backfill_insights")
-    sinks.replace_insights(store, insights.backfill_insights(t.trade_facts))
+    sinks.replace_insights(store, insights.backfill_insights(t.trade_facts, store))
+    store.release_staged()
     return sinks.read_insights(store)
 
 
@@ -257,9 +258,8 @@ def backfill_insights(spark, root):
 def payload_stream_ingest(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "payload_stream_ingest")
-    ingest.seed_facts(store, t.trade_facts)
-    ingest.run_ingest(spark, stream_path(root, "broker_payloads"), store, store.path("_checkpoint"))
-    return ingest.read_stream_facts(store)
+    ingest.run_ingest(spark, stream_path(root, "broker_payloads"), store, store.path("_checkpoint"), t.trade_facts)
+    return ingest.read_stream_facts(store, t.trade_facts)
 
 
 def stream_coverage_monitor(spark, root):
@@ -477,12 +477,22 @@ def report_columns(spark, root):
 # ---- pivots -------------------------------------------------------------------------
 
 
+def _requested_pairs(t: Tables) -> DataFrame:
+    """Pair rollup of what the logged requests ask for; periods follow all facts."""
+    requests, facts, log = t.pivot_requests, t.trade_facts, _runs(t)
+    asked = pivot.clean_requests(requests).select("period").distinct()
+    windows = periods.period_windows(facts, log).join(asked, "period", "left_semi")
+    return rollups.rollup(pivot.requested_facts(requests, facts), log, "pair", windows)
+
+
 def select_pairs(spark, root):
-    return pivot.select_pairs(_t(spark, root).pivot_requests, pair_rollup(spark, root))
+    t = _t(spark, root)
+    return pivot.select_pairs(t.pivot_requests, _requested_pairs(t))
 
 
 def pivot_matrix(spark, root):
-    return pivot.pivot_matrix(_t(spark, root).pivot_requests, pair_rollup(spark, root))
+    t = _t(spark, root)
+    return pivot.pivot_matrix(t.pivot_requests, _requested_pairs(t))
 
 
 def pivot_totals(spark, root):

@@ -1,7 +1,7 @@
 """Session settings for running brokerflow jobs on a cluster.
 
-The jobs never set configuration themselves; a deployment applies these
-once per session.  They turn on adaptive execution so shuffle partitions are
+The jobs set none of these themselves; a deployment applies them once per
+session.  They turn on adaptive execution so shuffle partitions are
 sized from the real data (coalesced when small, split when a hot key makes
 one skewed), and cap input splits so a task's share of a large table fits in
 executor memory.

@@ -5,6 +5,9 @@ merged into the fact store one micro-batch at a time (``foreachBatch``).
 Progress lives in the checkpoint folder, so a stopped query resumes with
 the files it has not committed.
 
+The given fact table stays as it is: only trade dates that payloads touch are
+written to the store, and all others are read where they lie.
+
 Order independence: the stored facts carry the ordering of the payload row
 that wrote them (crawl time, payload id, item position).  A payload row
 always replaces a row that did not come from a payload; among payload rows
@@ -19,14 +22,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brokerflow.operators.payloads import parse_trade_rows, validate_trades
 from brokerflow.schemas import BROKER_PAYLOADS, FACT_KEY, MEASURES, MONEY, TRADE_FACTS
+from brokerflow.sources.sinks import fact_layout
 from brokerflow.sources.store import TableStore
 
 STREAM_FACTS = "trade_facts"
 QUARANTINE = "rejected_rows"
-ORDER = ("_from_payload", "_ts", "_pid", "_pos")
+ORDER = {"_from_payload": T.BooleanType(), "_ts": T.TimestampNTZType(), "_pid": T.LongType(), "_pos": T.IntegerType()}
+MERGED = T.StructType([*TRADE_FACTS, *(T.StructField(name, kind) for name, kind in ORDER.items())])
 
 
 def payload_stream(spark: SparkSession, source: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -39,16 +45,15 @@ def payload_stream(spark: SparkSession, source: str, glob: str | None = None, ma
     return reader.parquet(source)
 
 
-def seed_facts(store: TableStore, facts: DataFrame) -> None:
-    """Load stored facts that did not come from a payload."""
-    rows = facts.select(
+def _unordered(facts: DataFrame) -> DataFrame:
+    """Facts that did not come from a landed payload, in the columns of merged ones."""
+    return facts.select(
         *TRADE_FACTS.fieldNames(),
         F.lit(False).alias("_from_payload"),
         F.lit(None).cast("timestamp_ntz").alias("_ts"),
         F.lit(None).cast("bigint").alias("_pid"),
         F.lit(None).cast("int").alias("_pos"),
     )
-    store.write(rows, STREAM_FACTS, ["trade_date"])
 
 
 def _candidates(validated: DataFrame, load_time) -> DataFrame:
@@ -78,8 +83,12 @@ def _pick(rows: DataFrame, stored_flag: str = "_stored") -> DataFrame:
     ).select(*FACT_KEY, *[F.col(f"_w.{c}").alias(c) for c in values], "created_at")
 
 
-def merge_batch(store: TableStore, batch: DataFrame, epoch_id: int, load_time: dt.datetime) -> None:
-    """Merge one micro-batch of payload rows into the stream fact store."""
+def merge_batch(store: TableStore, batch: DataFrame, epoch_id: int, load_time: dt.datetime, facts: DataFrame) -> None:
+    """Merge one micro-batch of payload rows into the stream fact store.
+
+    The touched dates of ``facts`` take part in every merge.  Where a date was
+    merged before, they repeat rows that the store holds and change nothing.
+    """
     mark = store.staging_mark()
     # parse the micro-batch once; quarantine and merge both read the copy
     validated = store.stage(validate_trades(parse_trade_rows(batch)), "stream_batch")
@@ -88,10 +97,13 @@ def merge_batch(store: TableStore, batch: DataFrame, epoch_id: int, load_time: d
     cand = _candidates(validated, load_time)
     touched = cand.select("trade_date").distinct()
     if touched.count() > 0:
-        cols = [*TRADE_FACTS.fieldNames(), *ORDER]
-        stored = store.read(STREAM_FACTS).select(*cols).join(F.broadcast(touched), "trade_date", "left_semi")
+        cols = MERGED.fieldNames()
+        stored = _unordered(facts)
+        if store.exists(STREAM_FACTS):
+            stored = stored.unionByName(store.read(STREAM_FACTS, MERGED))
+        stored = stored.join(F.broadcast(touched), "trade_date", "left_semi")
         rows = stored.withColumn("_stored", F.lit(1)).unionByName(cand.select(*cols).withColumn("_stored", F.lit(0)))
-        store.replace_partitions(_pick(rows).select(*cols), STREAM_FACTS, ["trade_date"])
+        store.replace_partitions(fact_layout(_pick(rows).select(*cols)), STREAM_FACTS, ["trade_date"])
     store.release_staged(mark)
 
 
@@ -100,15 +112,16 @@ def run_ingest(
     source: str,
     store: TableStore,
     checkpoint: str,
+    facts: DataFrame,
     glob: str | None = None,
     max_files: int | None = None,
     load_time: dt.datetime | None = None,
 ) -> None:
-    """Process every landed file not yet committed, then stop."""
+    """Merge every landed file not yet committed over ``facts``, then stop."""
     load_time = load_time or dt.datetime.now()
     query = (
         payload_stream(spark, source, glob, max_files)
-        .writeStream.foreachBatch(lambda df, epoch: merge_batch(store, df, epoch, load_time))
+        .writeStream.foreachBatch(lambda df, epoch: merge_batch(store, df, epoch, load_time, facts))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -116,5 +129,11 @@ def run_ingest(
     query.awaitTermination()
 
 
-def read_stream_facts(store: TableStore) -> DataFrame:
-    return store.read(STREAM_FACTS).select(*TRADE_FACTS.fieldNames())
+def read_stream_facts(store: TableStore, facts: DataFrame) -> DataFrame:
+    """``facts`` with the merged trade dates in the place of their own."""
+    facts = facts.select(*TRADE_FACTS.fieldNames())
+    if not store.exists(STREAM_FACTS):
+        return facts
+    merged = store.read(STREAM_FACTS, TRADE_FACTS)
+    dates = F.broadcast(merged.select("trade_date").distinct())
+    return facts.join(dates, "trade_date", "left_anti").select(*TRADE_FACTS.fieldNames()).unionByName(merged)

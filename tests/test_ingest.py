@@ -105,8 +105,21 @@ def test_text_behind_a_body_makes_it_malformed(spark):
     from brokerflow.schemas import BROKER_PAYLOADS
 
     # made-up bodies
-    bodies = ['{"a": 1}', '{"a": 1} junk', '{"a": 1}, null', "", "[1, 2]"]
+    bodies = ['{"a": 1}', '{"a": 1} junk', '{"a": 1}, null', "", "[1, 2]", '{"a": 1, "a": 2}']
     at = BROKER_PAYLOADS.fieldNames().index("body")
     rows = [tuple(body if i == at else None for i in range(len(BROKER_PAYLOADS))) for body in bodies]
     parsed = parsed_bodies(spark.createDataFrame(rows, BROKER_PAYLOADS))
-    assert [r[0] for r in parsed.selectExpr("v IS NOT NULL").collect()] == [True, False, False, False, True]
+    assert [r[0] for r in parsed.selectExpr("v IS NOT NULL").collect()] == [True, False, False, False, True, True]
+
+
+def test_a_repeated_key_keeps_the_rows_of_its_last_value(spark):
+    from brokerflow.schemas import BROKER_PAYLOADS
+
+    # a made-up body that lists two tables under one key
+    table = '[{"type": "DataTable", "props": {"data": [{"symbol": "%s", "netval": 5}]}}]'
+    side = payloads.SIDES[0]
+    body = f'{{"response": {{"{side}": {{"children": {table % "OLD"}}}, "{side}": {{"children": {table % "NEW"}}}}}}}'
+    at = BROKER_PAYLOADS.fieldNames().index("body")
+    rows = spark.createDataFrame([tuple(body if i == at else None for i in range(len(BROKER_PAYLOADS)))], BROKER_PAYLOADS)
+    assert [(r.symbol, r.netval) for r in payloads.parse_trade_rows(rows).collect()] == [("NEW", 5.0)]
+    assert [(r.body_status, r.buy_items) for r in payloads.body_status(rows).collect()] == [("ok", 1)]

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 from brokerflow.operators import insights, runs
+from brokerflow.sources.store import new_store
 from brokerflow.sources.tables import read_table
 from support import bag, diff
 
@@ -56,7 +57,7 @@ def brute_history(rows):
 def test_backfill_matches_brute_force(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     facts = read_table(spark, folder, "trade_facts")
-    got = insights.backfill_insights(facts).collect()
+    got = insights.backfill_insights(facts, new_store(spark, "history-test")).collect()
     want = brute_history([r.asDict() for r in facts.collect()])
     assert bag(got) == bag(want), diff(got, want)
 
@@ -67,5 +68,5 @@ def test_top_movers_is_the_latest_day_of_the_history_lists(spark):
     log = runs.fold_runs(read_table(spark, folder, "run_events"))
     latest = insights.top_movers(facts, log).drop("insight_date").collect()
     newest = facts.agg({"trade_date": "max"}).first()[0]
-    history = insights.backfill_insights(facts).where(f"insight_date = DATE'{newest}'").drop("insight_date").collect()
+    history = insights.backfill_insights(facts, new_store(spark, "history-test")).where(f"insight_date = DATE'{newest}'").drop("insight_date").collect()
     assert bag(latest) == bag(history)

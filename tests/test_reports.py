@@ -86,6 +86,15 @@ def test_pivot_cells_and_totals(spark):
     ]
 
 
+def test_only_requested_facts_are_rolled_up(spark):
+    facts = spark.createDataFrame([("AA", "S1"), ("AA", "S2"), ("BB", "S1"), (None, "S1")], "broker_code string, symbol string")
+    requests = spark.createDataFrame(
+        [(1, None, None, None, "aa", "s1"), (2, None, "7d", None, "BB", "S1")],
+        "request_id long, requested_at timestamp_ntz, period string, metric string, broker_codes string, symbols string",
+    )
+    assert [tuple(r) for r in pivot.requested_facts(requests, facts).select("broker_code", "symbol").collect()] == [("AA", "S1")]
+
+
 def test_documents_parse_and_default_missing_values(spark):
     summary = spark.createDataFrame(
         [("AA", "5d", "Alpha", None, None, None, None, None, None, None, None)],

@@ -36,24 +36,23 @@ def test_payload_ingest_restarts_and_equals_batch_upsert(spark):
     p, days = _payloads_in_landing_order(spark, src)
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     store = new_store(spark, "stream-ingest-test")
-    ingest.seed_facts(store, facts)
     checkpoint = store.path("_checkpoint")
     half = len(days) // 2
     for i, d in enumerate(days[:half]):
         _land(p.where(F.to_date("landed_at") == d), landing, f"landed-{i:03d}")
-    ingest.run_ingest(spark, landing, store, checkpoint, max_files=1)
+    ingest.run_ingest(spark, landing, store, checkpoint, facts, max_files=1)
     # a restart: more files land, one of them a repeat of an earlier delivery
     for i, d in enumerate(days[half:], start=half):
         _land(p.where(F.to_date("landed_at") == d), landing, f"landed-{i:03d}")
     _land(p.where(F.to_date("landed_at") == days[0]), landing, "redelivered")
-    ingest.run_ingest(spark, landing, store, checkpoint, max_files=2)
+    ingest.run_ingest(spark, landing, store, checkpoint, facts, max_files=2)
 
     batch_store = new_store(spark, "batch-upsert-test")
     sinks.load_facts(batch_store, facts)
     conformed = payloads.conform_trades(payloads.validate_trades(payloads.parse_trade_rows(p)))
     sinks.upsert_facts(batch_store, conformed, F.lit(None).cast("timestamp_ntz"))
     key_and_values = ["broker_code", "symbol", "trade_date", "netval", "bval", "sval", "bavg", "savg", "crawl_timestamp"]
-    got = ingest.read_stream_facts(store).select(*key_and_values).collect()
+    got = ingest.read_stream_facts(store, facts).select(*key_and_values).collect()
     want = sinks.read_facts(batch_store).select(*key_and_values).collect()
     assert bag(got) == bag(want), diff(got, want)
 
