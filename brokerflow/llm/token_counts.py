@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
             for text in batch["text"]:
                 text = text.as_py() or ""
                 frequency = Counter(encoder.words(text))
-                pieces = encoder.pieces(frequency)
+                pieces = encoder.pieces()
                 sizes.append(len(text.encode()))
                 totals.append(sum(n * len(pieces[word]) for word, n in frequency.items()) // 4)
             over = [n > limit for n in totals]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +42,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Known(dict):
+    """What ``look_up`` returns for each word; it is asked once per word."""
+
+    def __init__(self, look_up: Callable[[str], bytes]):
+        super().__init__()
+        self._look_up = look_up
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._look_up(word)
+        return found
+
+
 class WordPieces:
     """Encodes texts with one lower-casing word-level BPE tokenizer file."""
 
@@ -49,6 +62,7 @@ class WordPieces:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         added = self._tokenizer.get_added_tokens_decoder()
         self._special = {t.content: np.array([i], "<u4").tobytes() for i, t in added.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
@@ -56,7 +70,7 @@ class WordPieces:
         self._word = re.compile(f"[{letters}]+|'(?:s|t|re|ve|m|ll|d)|[{digits}]|[^{_SPACE}{letters}{digits}]+")
         self._not_latin = re.compile(f"[^{_LATIN}]")
         self._letters = byte_letters()
-        self._known: dict[str, bytes] = {}
+        self._known = Known(self._encode)
 
     def words(self, text: str) -> list[str]:
         """The words of a text, in order; special strings are words of their own."""
@@ -74,23 +88,17 @@ class WordPieces:
         if word in self._special:
             return self._special[word]
         spelled = word.encode().decode("latin-1").translate(self._letters)
-        return np.array([t.id for t in self._tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(spelled)])
 
-    def pieces(self, words) -> dict[str, bytes]:
-        """A dictionary that holds the ids (little-endian, 32 bits) of the given words at least."""
+    def pieces(self) -> Known:
+        """The ids (little-endian, 32 bits) of any word; ask anew for each text, which keeps the dictionary small."""
         if len(self._known) > _MAX_WORDS:
-            self._known = {}
-        known = self._known
-        for word in words:
-            if word not in known:
-                known[word] = self._encode(word)
-        return known
+            self._known.clear()
+        return self._known
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; null counts as empty."""
-        words = self.words(text or "")
-        known = self.pieces(set(words))
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        return np.frombuffer(b"".join(map(self.pieces().__getitem__, self.words(text or ""))), "<u4")
 
 
 @lru_cache(maxsize=2)
