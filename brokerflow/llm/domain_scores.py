@@ -7,10 +7,12 @@ either; the lower the target loss is against the background loss, the more the
 document is like the target.
 
 A token's probability mixes how often it follows the one before it with how
-often it occurs at all. Pairs of tokens are counted in ``2 ** PAIR_BITS``
-buckets, so a model's size is fixed, while the counts cover every token of every
-text. Documents are dealt into two halves, and each is scored with the counts of
-the other half, so no text is judged by a model that has seen it.
+often it occurs at all. Every pair of tokens has a count of its own. The counts
+are stored as a table that grows with the corpus. Up to ``COMMON_PAIRS`` of the
+most frequent pairs are broadcast; where a text holds others, their share of its
+losses is joined to it. Documents are dealt into two halves, and each is scored
+with the counts of the other half, so no text is judged by a model that has seen
+it.
 
 Texts are encoded once for counting and again for scoring: keeping the ids of a
 whole corpus in between takes more disk than the second encoding is worth.
@@ -26,26 +28,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from brokerflow.llm.word_pieces import word_pieces
+from brokerflow.sources.store import new_store
 
 PIECES = 49_408
-PAIR_BITS = 20
+COMMON_PAIRS = 1 << 20
 PAIR_WEIGHT = 0.6
+# a task sorts and sends its counts whenever it has met this many terms
+BATCH_TERMS = 1 << 22
 # a bitmap of this many bits (16 MiB, whatever the corpus) tells which texts cannot be targets
 MARK_BITS = 27
 MARK_ROW = 32_768
-SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, loss_difference double"
 
 
 def _pairs(ids: np.ndarray) -> np.ndarray:
-    """Bucket of each pair of neighbouring tokens."""
-    first, second = ids[:-1].astype(np.uint64), ids[1:].astype(np.uint64)
-    mixed = (first * np.uint64(PIECES) + second) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    """Term of each pair of neighbouring tokens; terms below ``PIECES`` are single tokens."""
+    return (ids[:-1].astype(np.int64) + 1) * PIECES + ids[1:]
 
 
 def encode(texts: DataFrame, tokenizer: str) -> DataFrame:
@@ -64,25 +66,32 @@ def encode(texts: DataFrame, tokenizer: str) -> DataFrame:
 def count_terms(texts: DataFrame) -> DataFrame:
     """``term`` with its count in each half of all texts (``all0``, ``all1``) and of target texts.
 
-    ``texts`` has ``ids``, ``half`` and ``target``. Terms below
-    ``PIECES`` are tokens, the others buckets of pairs. Each task sends one row
-    per term that it met.
+    ``texts`` has ``ids``, ``half`` and ``target``. Terms are tokens and pairs of
+    neighbouring tokens. Each task sums what it has met before it is shuffled.
     """
-    size = PIECES + (1 << PAIR_BITS)
+
+    def summed(met: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(met), return_counts=True)
+        terms, rows = np.unique(keys >> 2, return_inverse=True)
+        table = np.zeros((4, len(terms)), np.int64)
+        table[keys & 3, rows] = counts
+        names = ["term", "rest0", "rest1", "target0", "target1"]
+        return pa.RecordBatch.from_arrays([pa.array(terms), *map(pa.array, table)], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((4, size), np.int64)
+        met: list[np.ndarray] = []
+        size = 0
         for batch in batches:
-            terms: list[list[np.ndarray]] = [[], [], [], []]
             for ids, half, target in zip(batch["ids"], batch["half"].to_pylist(), batch["target"].to_pylist()):
                 ids = np.frombuffer(ids.as_py(), "<u2")
-                terms[half + 2 * target] += [ids.astype(np.int64), PIECES + _pairs(ids)]
-            for row, found in enumerate(terms):
-                if found:
-                    counts[row] += np.bincount(np.concatenate(found), minlength=size)
-        met = np.flatnonzero(counts.any(axis=0))
-        columns = [pa.array(met)] + [pa.array(row[met]) for row in counts]
-        yield pa.RecordBatch.from_arrays(columns, names=["term", "rest0", "rest1", "target0", "target1"])
+                # the lowest two bits tell the half and whether the text is a target
+                met += [terms << 2 | (half + 2 * target) for terms in (ids.astype(np.int64), _pairs(ids))]
+                size += 2 * len(ids)
+                if size >= BATCH_TERMS:
+                    yield summed(met)
+                    met, size = [], 0
+        if met:
+            yield summed(met)
 
     counted = texts.select("ids", "half", "target").mapInArrow(
         count, "term bigint, rest0 bigint, rest1 bigint, target0 bigint, target1 bigint"
@@ -92,6 +101,20 @@ def count_terms(texts: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(*(total.alias(name) for name, total in sums.items()))
 
 
+def common_terms(counts: DataFrame, most: int) -> tuple[Column, bool]:
+    """Tells tokens and the most frequent pairs, up to ``most``, from other pairs; and whether there are others."""
+    # an eighth of a doubling apart, so there are few levels however large the counts
+    level = F.floor(8 * F.log2(F.col("all0") + F.col("all1"))).cast("int")
+    levels = counts.where(F.col("term") >= PIECES).groupBy(level.alias("level")).count().collect()
+    total, least = 0, None
+    for found, n in sorted(levels, reverse=True):
+        total += n
+        if total > most:
+            least = found + 1
+            break
+    return (F.lit(True) if least is None else (F.col("term") < PIECES) | (level >= least)), least is not None
+
+
 def mark_targets(rows: DataFrame, target_ids: DataFrame) -> DataFrame:
     """``rows`` with ``target``: 1 if ``target_ids`` holds their ``doc_id``, else 0.
 
@@ -115,47 +138,99 @@ def mark_targets(rows: DataFrame, target_ids: DataFrame) -> DataFrame:
 class Model:
     """What each token costs under the counts of one half's texts."""
 
-    def __init__(self, counts: np.ndarray):
-        self.seen, self.pairs = counts[:PIECES], counts[PIECES:]
+    def __init__(self, seen: np.ndarray):
         # after a token that was never seen, only how common the next one is counts
-        self.pair_share = PAIR_WEIGHT * (self.seen > 0) / np.maximum(self.seen, 1)
-        self.alone_share = 1 - PAIR_WEIGHT * (self.seen > 0)
-        self.alone = (self.seen + 1.0) / (self.seen.sum(dtype=np.float64) + PIECES)
+        self.pair_share = PAIR_WEIGHT * (seen > 0) / np.maximum(seen, 1)
+        self.alone_share = 1 - PAIR_WEIGHT * (seen > 0)
+        self.alone = (seen + 1.0) / (seen.sum(dtype=np.float64) + PIECES)
 
-    def loss(self, ids: np.ndarray, pairs: np.ndarray) -> float:
-        """Mean nats per token of a text with the given ids and buckets of pairs."""
+    def loss(self, ids: np.ndarray, counts: np.ndarray) -> float:
+        """Mean nats per token of a text with the given ids and counts of its pairs."""
         chance, before = self.alone[ids], ids[:-1]
         chance[1:] *= self.alone_share[before]
-        chance[1:] += np.minimum(self.pairs[pairs], self.seen[before]) * self.pair_share[before]
+        chance[1:] += counts * self.pair_share[before]
         return -float(np.log(chance).mean())
 
+    def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Nats that the counts of pairs take off the cost of their second tokens."""
+        before, ids = pairs // PIECES - 1, pairs % PIECES
+        return np.log1p(counts * self.pair_share[before] / (self.alone[ids] * self.alone_share[before]))
 
-def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str) -> DataFrame:
+
+def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str, common_pairs: int = COMMON_PAIRS) -> DataFrame:
     """Losses of each of ``docs`` per token; ``target_ids`` names the documents of the target."""
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).select("doc_id", "text", half)
-    # at most one row per piece and bucket, whatever the corpus
-    counts = count_terms(encode(mark_targets(rows, target_ids), tokenizer)).toArrow()
-    table = np.zeros((4, PIECES + (1 << PAIR_BITS)), np.float32)
+    store = new_store(docs.sparkSession, "domain-scores")
+    counts = store.stage(count_terms(encode(mark_targets(rows, target_ids), tokenizer)), "counts")
+    common, others = common_terms(counts, common_pairs)
+    # at most one row per piece and common pair, whatever the corpus
+    known = counts.where(common).orderBy("term").toArrow()
+    terms = known["term"].to_numpy()
+    tokens = int(np.searchsorted(terms, PIECES))
+    seen = np.zeros((4, PIECES), np.float32)
+    # the last column stands for pairs that are not among the common ones
+    paired = np.zeros((4, len(terms) - tokens + 1), np.float32)
     for row, name in enumerate(("all0", "all1", "target0", "target1")):
-        table[row, counts["term"].to_numpy()] = counts[name].to_numpy()
-    models = docs.sparkSession.sparkContext.broadcast(table)
+        found = known[name].to_numpy()
+        seen[row, terms[:tokens]] = found[:tokens]
+        paired[row, :-1] = found[tokens:]
+    models = docs.sparkSession.sparkContext.broadcast((seen, terms[tokens:], paired))
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all0, all1, target0, target1 = map(Model, models.value)
-        # a text is judged by the other half's counts
-        judges = ((target1, all1), (target0, all0))
+        seen, common, paired = models.value
+        judges = [Model(row) for row in seen]
+        ends = np.append(common, -1)
         for batch in batches:
-            sizes, target, background = [], [], []
+            sizes, target, background, rest = [], [], [], []
             for ids, half in zip(batch["ids"], batch["half"].to_pylist()):
                 ids = np.frombuffer(ids.as_py(), "<u2")
                 pairs = _pairs(ids)
+                at = np.searchsorted(common, pairs)
+                missing = ends[at] != pairs
+                at[missing] = len(common)
                 sizes.append(len(ids))
-                for losses_of, model in zip((target, background), judges[half]):
-                    losses_of.append(model.loss(ids, pairs) if len(ids) else None)
-            difference = [None if t is None else t - b for t, b in zip(target, background)]
-            columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.float64()) for c in (target, background, difference))]
-            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "loss_difference"]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=names)
-
-    return encode(rows, tokenizer).mapInArrow(losses, SCORES)
+                # a text is judged by the other half's counts
+                for losses_of, row in ((target, 3 - half), (background, 1 - half)):
+                    losses_of.append(judges[row].loss(ids, paired[row, at]) if len(ids) else None)
+                rest.append(pairs[missing] if others else None)
+            columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.float64()) for c in (target, background))]
+            columns = [batch["doc_id"], batch["half"], *columns, pa.array(rest, pa.list_(pa.int64()))]
+            names = ["doc_id", "half", "n_tokens", "target_loss", "background_loss", "rest"]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    scored = encode(rows, tokenizer).mapInArrow(
+        losses, "doc_id bigint, half int, n_tokens bigint, target_loss double, background_loss double, rest array<bigint>"
+    )
+    if others:
+        scored = store.stage(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+        scored = _with_gains(scored, _gains(counts.where(~common), seen))
+    return scored.select(
+        "doc_id", "n_tokens", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("loss_difference")
+    )
+
+
+def _gains(counts: DataFrame, seen: np.ndarray) -> DataFrame:
+    """What each pair in ``counts`` takes off the losses of a text that holds it, by the text's half."""
+    tokens = counts.sparkSession.sparkContext.broadcast(seen)
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all0, all1, target0, target1 = map(Model, tokens.value)
+        for batch in batches:
+            pairs = batch["term"].to_numpy()
+            for half, target, background in ((0, (target1, "target1"), (all1, "all1")), (1, (target0, "target0"), (all0, "all0"))):
+                found = [pa.array(model.gain(pairs, batch[name].to_numpy())) for model, name in (target, background)]
+                halves = pa.array(np.full(len(pairs), half, np.int32))
+                yield pa.RecordBatch.from_arrays([batch["term"], halves, *found], names=["term", "half", "target", "background"])
+
+    found = counts.mapInArrow(gains, "term bigint, half int, target double, background double")
+    # pairs that the other half lacks change nothing
+    return found.where("background > 0")
+
+
+def _with_gains(scored: DataFrame, gains: DataFrame) -> DataFrame:
+    """``scored`` with what the pairs in ``rest`` take off the losses."""
+    held = scored.select("row", "half", F.explode("rest").alias("term")).join(gains, ["term", "half"])
+    sums = held.groupBy("row").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    lower = {f"{name}_loss": F.col(f"{name}_loss") - F.coalesce(name, F.lit(0.0)) / F.col("n_tokens") for name in ("target", "background")}
+    return scored.join(sums, "row", "left").withColumns(lower)
