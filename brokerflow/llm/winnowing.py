@@ -19,8 +19,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 32
-WINDOW = 64
+# a text of 30 characters or more shares a hash with any copy that keeps half of it in one piece
+GRAM = 8
+WINDOW = 8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _POSITION_BITS = np.uint64(20)
@@ -80,8 +81,25 @@ def winnow(text: str, k: int = GRAM, w: int = WINDOW) -> tuple[np.ndarray, np.nd
 
 def fingerprint(text: str | None, k: int = GRAM, w: int = WINDOW) -> str:
     """The fingerprint of one text as ``position:hash`` entries."""
-    positions, hashes = winnow(text or "", k, w)
-    return " ".join(f"{p}:{h:x}" for p, h in zip(positions.tolist(), hashes.tolist()))
+    return listed(*winnow(text or "", k, w))
+
+
+def listed(positions: np.ndarray, hashes: np.ndarray) -> str:
+    """Kept grams as ``position:hash`` entries."""
+    entries = np.column_stack((positions, hashes.astype(np.int64))).ravel().tolist()
+    return ("%d:%x " * len(positions))[:-1] % tuple(entries)
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))]
+
+
+def shared(a: np.ndarray, b: np.ndarray) -> float:
+    """What ``likeness`` gives for two fingerprints, from their hashes."""
+    both = np.concatenate((_distinct(a), _distinct(b)))
+    both.sort(kind="stable")
+    return 2.0 * np.count_nonzero(both[1:] == both[:-1]) / len(both) if len(both) else 1.0
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", into: str = "fingerprint", k: int = GRAM, w: int = WINDOW) -> DataFrame:
