@@ -7,11 +7,11 @@ more digits with separators. Gradient-boosted trees score each proposal by its
 format and by what stands around it, and those above a calibrated threshold
 are added unless they overlap a reported span.
 
-The trees learn from the corpus itself: proposals that a strict pattern
-confirms are examples, the others counterexamples. They are fitted on at most
-``max_examples`` proposals (in order of a hash, so any source can contribute).
-The threshold is the lowest score at which proposals held out from the fit
-reach ``precision``. Where no such score exists nothing is added.
+The trees learn from labelled texts, by default those of ``personal_examples``,
+and only from proposals there that no strict pattern confirms, as these are what
+they judge. They are fitted on at most ``max_examples`` proposals (in order of a
+hash). The threshold is the lowest score at which proposals held out from the
+fit reach ``precision``. Where no such score exists nothing is added.
 
 Null text counts as empty. Null ids and repeated rows are scanned like others.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerflow.llm import text_spans
+from brokerflow.llm.personal_examples import labelled_texts
 
 MAX_EXAMPLES = 20_000
 PRECISION = 0.99
@@ -39,8 +40,9 @@ BYTES = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 NEAR_AT = r"[^\x20\x09-\x0D@]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[^\x20\x09-\x0D@]{3,255}"
 DIGITS = r"[(+]?[0-9](?:[\x20().\/-]{0,2}[0-9]){6,24}+"
 CUES = "(?i)tel|phone|call|fax|mobile|mail|contact|card|visa|account|address|iban"
+OTHER_CUES = r"(?i)order|invoice|isbn|date|total|number|build|version|token|key|hash|\bid\b"
 KINDS = ("email", "ip", "card", "phone")
-FEATURES = ("chars", "digits", "separators", "groups", "at", "plus", "bracket", "dots", "luhn", "cue", "joined")
+FEATURES = ("chars", "digits", "separators", "groups", "at", "plus", "bracket", "dots", "luhn", "cue", "other_cue", "joined")
 
 
 def _digits(value: Column) -> Column:
@@ -93,23 +95,41 @@ def _scored_columns(text: Column) -> Column:
             "digits": F.length(_digits(v)),
             "separators": F.length(F.regexp_replace(v, r"[^\x20().\/-]+", "")),
             "groups": F.size(F.split(v, "[^0-9]+")),
-            "at": v.contains("@"),
+            "at": v.rlike(r"@|\(at\)|\[at\]"),
             "plus": v.startswith("+"),
             "bracket": v.contains("("),
             "dots": F.length(F.regexp_replace(v, "[^.]+", "")),
             "luhn": luhn(v),
             "cue": before(s).rlike(CUES),
+            "other_cue": before(s).rlike(OTHER_CUES),
             "joined": before(s).rlike("[0-9A-Za-z]$") | after(s).rlike("[0-9A-Za-z]"),
         }
         sure = F.exists("strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.struct(s.alias("span"), sure.cast("double").alias("label"), *(flags[f].cast("double").alias(f) for f in FEATURES))
+        return F.struct(s.alias("span"), sure.alias("sure"), *(flags[f].cast("double").alias(f) for f in FEATURES))
 
     return F.transform("loose", features)
 
 
-def fit(candidates: DataFrame, max_examples: int, precision: float):
-    """The fitted trees and the threshold from which they are trusted, or None if there is nothing to learn."""
-    order = F.xxhash64("row", "span.start", "span.rank")
+def _candidates(texts: DataFrame, *kept: str) -> DataFrame:
+    """Columns ``kept`` of ``texts`` with the strict spans and the scored columns of all proposals."""
+    found = texts.select("*", strict_spans(F.col("text")).alias("strict"), proposals(F.col("text")).alias("loose"))
+    return found.select(*kept, "strict", _scored_columns(F.col("text")).alias("loose"))
+
+
+def _unconfirmed(scanned: DataFrame, *kept: str) -> DataFrame:
+    """A row with ``features`` for each proposal that overlaps no strict span."""
+    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    loose = scanned.select(*kept, F.explode("loose").alias("c")).select(*kept, "c.*").where("NOT sure")
+    return vector.transform(loose).select(*kept, "span", "features")
+
+
+def fit(labelled: DataFrame, max_examples: int, precision: float):
+    """The fitted trees and the threshold from which they are trusted, or None if there is nothing to learn.
+
+    ``labelled`` has ``text`` and ``label``: 1.0 if what is proposed in the text is personal data, else 0.0.
+    """
+    candidates = _unconfirmed(_candidates(labelled, "text", "label"), "text", "label")
+    order = F.xxhash64("text", "span.start", "span.rank")
     examples = candidates.withColumn("order", order).orderBy("order").limit(max_examples).checkpoint()
     held_out = F.pmod("order", F.lit(4)) == 0
     training = examples.where(~held_out)
@@ -127,22 +147,21 @@ def fit(candidates: DataFrame, max_examples: int, precision: float):
     return None if threshold is None else (model, threshold)
 
 
-def scan(docs: DataFrame, max_examples: int = MAX_EXAMPLES, precision: float = PRECISION) -> DataFrame:
+def scan(
+    docs: DataFrame, max_examples: int = MAX_EXAMPLES, precision: float = PRECISION, labelled: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``strict`` spans and ``spans`` (the strict and the learnt ones, sorted) of each text."""
+    if labelled is None:
+        labelled = docs.sparkSession.createDataFrame(labelled_texts(), "text string, label double")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    found = rows.select("*", strict_spans(F.col("text")).alias("strict"), proposals(F.col("text")).alias("loose"))
-    scanned = found.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), "strict", _scored_columns(F.col("text")).alias("loose")
-    ).checkpoint()
-    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    candidates = vector.transform(scanned.select("row", F.explode("loose").alias("c")).select("row", "c.*"))
-    candidates = candidates.select("row", "span", "label", "features")
-    fitted = fit(candidates, max_examples, precision)
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    scanned = _candidates(rows, "doc_id", "row").checkpoint()
+    fitted = fit(labelled, max_examples, precision)
     if fitted is None:
         return scanned.select("doc_id", "strict", F.col("strict").alias("spans"))
     model, threshold = fitted
-    trusted = model.transform(candidates.where("label = 0")).where(vector_to_array("probability")[1] >= threshold)
+    trusted = model.transform(_unconfirmed(scanned, "row")).where(vector_to_array("probability")[1] >= threshold)
     learnt = trusted.groupBy("row").agg(F.collect_list("span").alias("learnt"))
     spans = F.sort_array(F.concat("strict", F.coalesce("learnt", text_spans.no_spans())))
     return scanned.join(learnt, "row", "left").select("doc_id", "strict", spans.alias("spans"))
