@@ -37,7 +37,7 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTES = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
-NEAR_AT = r"[^\x20\x09-\x0D@]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[^\x20\x09-\x0D@]{3,255}"
+NEAR_AT = r"[^\x20\x09-\x0D@(\[]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[^\x20\x09-\x0D@]{3,255}"
 DIGITS = r"[(+]?[0-9](?:[\x20().\/-]{0,2}[0-9]){6,24}+"
 CUES = "(?i)tel|phone|call|fax|mobile|mail|contact|card|visa|account|address|iban"
 OTHER_CUES = r"(?i)order|invoice|isbn|date|total|number|build|version|token|key|hash|\bid\b"
