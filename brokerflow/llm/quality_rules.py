@@ -27,7 +27,7 @@ MIN_GROUP = 200
 REACH = 4.0
 SPACE = r"[\x20\x09-\x0D]+"
 # measures with learnt limits, and the least width that the middle half of a group counts as
-SPREADS = {"word_length": 0.5, "symbols": 0.05, "dup_lines": 0.2, "repeats": 0.1}
+SPREADS = {"word_length": 0.5, "symbols": 0.05, "dup_lines": 0.0875, "repeats": 0.075}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -46,6 +46,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         "n_symbols",
+        F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.transform(
             F.slice(windows, 1, F.greatest(F.size("words") - 2, F.lit(0))), lambda w: F.xxhash64(w["a"], w["b"], w["c"])
@@ -60,7 +61,7 @@ def measure(docs: DataFrame) -> DataFrame:
     )
     covered = F.array_distinct(F.flatten(F.transform(F.flatten(pairs), lambda i: F.array(i, i + 1, i + 2))))
     n_repeat = F.when(F.col("placed").isNull(), 0).otherwise(F.size(covered))
-    return repeated.withColumn("n_repeat_words", n_repeat).select("doc", *(F.col(c).cast("bigint") for c in COUNTS))
+    return repeated.withColumn("n_repeat_words", n_repeat).select("doc", *(F.col(c).cast("bigint") for c in (*COUNTS, "n_lines")))
 
 
 def _shares() -> dict[str, Column]:
@@ -68,7 +69,7 @@ def _shares() -> dict[str, Column]:
     return {
         "word_length": F.col("word_chars") / words,
         "symbols": F.col("n_symbols") / words,
-        "dup_lines": F.col("n_dup_lines") / words,
+        "dup_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
         "repeats": F.col("n_repeat_words") / words,
     }
 
