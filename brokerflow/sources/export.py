@@ -34,7 +34,7 @@ def export_json(parsed: DataFrame, summary: DataFrame, out: str, broker_code: st
         rows = rows.where(F.col("broker_code") == broker_code)
     rows.write.mode("overwrite").option("encoding", "UTF-8").partitionBy("crawl_date").json(os.path.join(out, "data"))
     (
-        summary.coalesce(1)
+        summary.repartition("crawl_date")
         .write.mode("overwrite")
         .option("encoding", "UTF-8")
         .partitionBy("crawl_date")

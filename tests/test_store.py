@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brokerflow.operators.dimensions import merge_symbols
 from brokerflow.schemas import SYMBOL_MASTER, TRADE_FACTS
 from brokerflow.sources import sinks
+from brokerflow.sources.export import EXPORT_SCHEMA, export_json
 from brokerflow.sources.store import new_store
 from support import bag
 
@@ -97,3 +98,11 @@ def test_insight_history_replaces_one_date_and_type(spark):
         (DAY1, "top_netval_month", 1, D(2)),
         (DAY2, "top_netval_5d", 1, D(3)),
     ]
+
+
+def test_manifest_is_computed_in_parallel_with_one_file_per_date(spark, tmp_path):
+    summary = spark.range(0, 8, 1, 4).select(F.concat(F.lit("2024-01-0"), F.col("id") % 4 + 1).alias("crawl_date"), F.spark_partition_id().alias("task"))
+    export_json(spark.createDataFrame([], EXPORT_SCHEMA), summary, str(tmp_path))
+    manifest = str(tmp_path / "manifest")
+    assert spark.read.json(manifest).select("task").distinct().count() == 4
+    assert [len(list(day.glob("*.json"))) for day in (tmp_path / "manifest").glob("crawl_date=*")] == [1] * 4
