@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerflow.llm import byte_pieces, credentials, domain_scores, packing, personal_data, quality_rules, simhash
+from brokerflow.llm import byte_pieces, credentials, domain_scores, packing, page_text, personal_data, quality_rules, simhash
 from brokerflow.llm import token_counts as counting
 from brokerflow.llm.word_pieces import WORD_TOKENIZER, tokenizer_file
+from brokerflow.sources.store import new_store
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +59,9 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document."""
     return personal_data.report(documents(spark, tables_dir))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return page_text.extract(pages, new_store(spark, "page-text"))
