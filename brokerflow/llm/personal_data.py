@@ -83,12 +83,32 @@ def proposals(text: Column) -> Column:
     )
 
 
+def _with_overlap(strict: Column, loose: Column) -> Column:
+    """Each proposal as ``span``, and as ``sure`` whether it overlaps a strict span.
+
+    In order of start it does if an earlier strict span ends after its start, or a later one starts before its end.
+    """
+    far = 2**31 - 1
+
+    def compared(spans: Column) -> Column:
+        confirmed = lambda s, value, other: F.when(s["rank"] < len(KINDS), value).otherwise(other)
+        ends = text_spans.running(F.transform(spans, lambda s: confirmed(s, s["end"], F.lit(0))), 0, F.greatest)
+        starts = F.reverse(F.transform(spans, lambda s: confirmed(s, s["start"], F.lit(far))))
+        starts = F.reverse(text_spans.running(starts, far, F.least))
+        bounds = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("end"), start.alias("start")))
+        over = lambda s, b: (b["end"] > s["start"]) | (b["start"] < s["end"])
+        return F.zip_with(spans, bounds, lambda s, b: F.struct(s.alias("span"), over(s, b).alias("sure")))
+
+    return F.filter(text_spans.given(F.sort_array(F.concat(strict, loose)), compared), lambda c: c["span"]["rank"] >= len(KINDS))
+
+
 def _scored_columns(text: Column) -> Column:
     """Each proposal with its features and whether a strict span confirms it."""
-    before = lambda s: F.substring(text, F.greatest(s["start"] - AROUND, F.lit(0)) + 1, F.least(s["start"], F.lit(AROUND)))
-    after = lambda s: F.substring(text, s["end"] + 1, F.lit(1))
 
-    def features(s: Column) -> Column:
+    def features(pieces: Column, c: Column) -> Column:
+        s = c["span"]
+        before = text_spans.between(pieces, F.greatest(s["start"] - AROUND, F.lit(0)), s["start"])
+        after = text_spans.between(pieces, s["end"], s["end"] + 1)
         v = s["value"]
         flags = {
             "chars": F.length(v),
@@ -100,14 +120,14 @@ def _scored_columns(text: Column) -> Column:
             "bracket": v.contains("("),
             "dots": F.length(F.regexp_replace(v, "[^.]+", "")),
             "luhn": luhn(v),
-            "cue": before(s).rlike(CUES),
-            "other_cue": before(s).rlike(OTHER_CUES),
-            "joined": before(s).rlike("[0-9A-Za-z]$") | after(s).rlike("[0-9A-Za-z]"),
+            "cue": before.rlike(CUES),
+            "other_cue": before.rlike(OTHER_CUES),
+            "joined": before.rlike("[0-9A-Za-z]$") | after.rlike("[0-9A-Za-z]"),
         }
-        sure = F.exists("strict", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.struct(s.alias("span"), sure.alias("sure"), *(flags[f].cast("double").alias(f) for f in FEATURES))
+        return F.struct(s.alias("span"), c["sure"].alias("sure"), *(flags[f].cast("double").alias(f) for f in FEATURES))
 
-    return F.transform("loose", features)
+    proposed = _with_overlap(F.col("strict"), F.col("loose"))
+    return text_spans.given(text_spans.pieces(text), lambda pieces: F.transform(proposed, lambda c: features(pieces, c)))
 
 
 def _candidates(texts: DataFrame, *kept: str) -> DataFrame:
