@@ -54,18 +54,22 @@ def _empty_items() -> Column:
     return F.expr("cast(array() as array<variant>)")
 
 
-def parsed_bodies(payloads: DataFrame) -> DataFrame:
-    """Envelope plus the parsed body ``v`` (null when not valid JSON).
-
-    The parser stops after the first value; parsed as the only item of a list,
-    a body with anything behind its value is seen to be invalid.  A repeated
-    key is valid JSON and its last value counts; Spark's parser refuses it
-    unless the session says otherwise.
+def parsed_bodies(payloads: DataFrame, *kept: str) -> DataFrame:
+    """Envelope, the columns ``kept`` and the parsed body ``v`` (null when not valid JSON).
+
+    The parser stops after the first value and passes over what follows.  So a
+    body is parsed as the first item of a list that ends with the body's
+    checksum: only where exactly these two items come out is it one JSON value.
+    A repeated key is valid JSON and its last value counts; Spark's parser
+    refuses it unless the session says otherwise.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items = payloads.select(*ENVELOPE, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).alias("items"))
-    only = F.try_variant_get("items", "$[1]", "variant").isNull()
-    return items.select(*ENVELOPE, F.when(only, F.try_variant_get("items", "$[0]", "variant")).alias("v"))
+    check = F.crc32(F.col("body").cast("binary"))
+    listed = F.concat(F.lit("["), "body", F.lit(","), check.cast("string"), F.lit("]"))
+    items = payloads.select(*ENVELOPE, *kept, check.alias("check"), F.try_parse_json(listed).alias("items"))
+    item = lambda i, kind="variant": F.try_variant_get("items", f"$[{i}]", kind)
+    whole = (item(1, "bigint") == F.col("check")) & item(2).isNull()
+    return items.select(*ENVELOPE, *kept, F.when(whole, item(0)).alias("v"))
 
 
 def body_status(payloads: DataFrame) -> DataFrame:
@@ -118,8 +122,8 @@ def _measure(x: Column) -> tuple[Column, Column]:
     return value, readable
 
 
-def parse_trade_rows(payloads: DataFrame) -> DataFrame:
-    """One row per listed item of every usable body.
+def parse_trade_rows(payloads: DataFrame, *kept: str) -> DataFrame:
+    """One row per listed item of every usable body, with the payload's columns ``kept`` at the end.
 
     ``position`` numbers the object items from 0 across the buy side then
     the sell side, counting items dropped for an unreadable measure.
@@ -130,7 +134,7 @@ def parse_trade_rows(payloads: DataFrame) -> DataFrame:
     sell = F.coalesce(_table_items(_first_table(v, SIDES[1])), _empty_items())
     # a body without an object response has no tables, so no items: no
     # separate filter, which would parse the body a second time
-    items = parsed_bodies(payloads).select(*ENVELOPE, F.posexplode(F.concat(buy, sell)).alias("position", "item"))
+    items = parsed_bodies(payloads, *kept).select(*ENVELOPE, *kept, F.posexplode(F.concat(buy, sell)).alias("position", "item"))
     it = F.col("item")
     sym = F.try_variant_get(it, "$.symbol", "variant")
     symbol = (
@@ -152,6 +156,7 @@ def parse_trade_rows(payloads: DataFrame) -> DataFrame:
         "crawl_timestamp",
         symbol.alias("symbol"),
         *cols,
+        *kept,
     )
 
 

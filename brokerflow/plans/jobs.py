@@ -15,12 +15,30 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerflow.operators import dimensions, followers, insights, payloads, periods, pivot, quality, reports, rollups, runs, sessions, trends, views
-from brokerflow.plans import daily, migrate, refresh
+from brokerflow.operators import (
+    activity,
+    dimensions,
+    followers,
+    insights,
+    lots,
+    names,
+    payloads,
+    periods,
+    pivot,
+    quality,
+    reports,
+    rollups,
+    runs,
+    sessions,
+    trends,
+    versions,
+    views,
+)
+from brokerflow.plans import daily, incremental, migrate, refresh
 from brokerflow.sources import export, sinks
 from brokerflow.sources.store import new_store
 from brokerflow.sources.tables import Tables, stream_path
-from brokerflow.streaming import ingest, monitors
+from brokerflow.streaming import alerts, ingest, monitors
 
 SEARCH_TERM = "ka"
 CALENDAR_AS_OF = "2026-06-19"
@@ -195,6 +213,16 @@ def refresh_all(spark, root):
     return refresh.refresh_all(t.trade_facts, _runs(t), store)
 
 
+def incremental_refresh(spark, root):
+    """Pair rollups after loading the landed dates one by one, each accounted for by what it changes."""
+    t = _t(spark, root)
+    store = new_store(spark, "incremental_refresh")
+    batch = store.stage(_conformed(t), "batch")
+    stored = incremental.IncrementalRollups(store, t.trade_facts, _runs(t))
+    incremental.load_by_date(stored, batch, F.lit(_now()).cast("timestamp_ntz"))
+    return stored.rollup("pair")
+
+
 def refresh_keep_stale(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "refresh_keep_stale")
@@ -244,6 +272,12 @@ def recrawl_changes(spark, root):
     return quality.recrawl_changes(t.trade_facts, batch)
 
 
+def facts_as_known(spark, root):
+    """Every state of the facts with the time from when until when it was known."""
+    t = _t(spark, root)
+    return versions.fact_versions(t.trade_facts, versions.landed_states(t.broker_payloads), new_store(spark, "facts_as_known"))
+
+
 def backfill_insights(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "backfill_insights")
@@ -262,6 +296,15 @@ def payload_stream_ingest(spark, root):
     return ingest.read_stream_facts(store, t.trade_facts)
 
 
+def stream_flow_alerts(spark, root):
+    """One alert per broker, symbol and streak of three or more trade dates of accumulation."""
+    t = _t(spark, root)
+    store = new_store(spark, "stream_flow_alerts")
+    landed = stream_path(root, "broker_payloads")
+    alerts.run_flow_alerts(spark, landed, store, store.path("_checkpoint"), t.trade_facts, t.market_holidays)
+    return alerts.read_alerts(store)
+
+
 def stream_coverage_monitor(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "stream_coverage_monitor")
@@ -405,6 +448,24 @@ def broker_track_record(spark, root):
     return followers.broker_track_record(_t(spark, root).trade_facts)
 
 
+def fifo_profit(spark, root):
+    """Realised profit per broker and symbol when sales take the oldest shares held."""
+    return lots.fifo_profit(_t(spark, root).trade_facts)
+
+
+def range_trader_counts(spark, root):
+    """Active brokers, symbols and pairs for every range of trade dates, from stored daily summaries."""
+    store = new_store(spark, "range_trader_counts")
+    activity.summarise(store, _t(spark, root).trade_facts)
+    return activity.range_trader_counts(store.read(activity.SUMMARIES))
+
+
+def roster_name_matches(spark, root):
+    """The roster codes that landed broker names stand for."""
+    t = _t(spark, root)
+    return names.roster_name_matches(t.broker_payloads, t.broker_roster)
+
+
 def latest_insights(spark, root):
     t = _t(spark, root)
     return insights.latest_insights(insights.top_movers(t.trade_facts, _runs(t)), _brokers(t))
@@ -431,8 +492,14 @@ def ticker_summary(spark, root):
     )
 
 
+def _pairs(spark, root):
+    """The pair rollup, computed as it is read; nothing is stored."""
+    t = _t(spark, root)
+    return rollups.rollup(t.trade_facts, _runs(t), "pair")
+
+
 def broker_drilldown(spark, root):
-    return views.broker_drilldown(pair_rollup(spark, root))
+    return views.broker_drilldown(_pairs(spark, root))
 
 
 def ticker_drilldown(spark, root):
@@ -441,11 +508,11 @@ def ticker_drilldown(spark, root):
 
 
 def sorted_page(spark, root):
-    return views.sorted_page(pair_rollup(spark, root), sort="bavg", order="desc", page=2, limit=25)
+    return views.sorted_page(_pairs(spark, root), sort="bavg", order="desc", page=2, limit=25)
 
 
 def page_counts(spark, root):
-    return views.page_counts(pair_rollup(spark, root))
+    return views.page_counts(_pairs(spark, root))
 
 
 def list_tickers(spark, root):

@@ -19,6 +19,7 @@ changes nothing, and the final table equals one batch upsert of all files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,12 +117,23 @@ def run_ingest(
     glob: str | None = None,
     max_files: int | None = None,
     load_time: dt.datetime | None = None,
+    then: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Merge every landed file not yet committed over ``facts``, then stop."""
+    """Merge every landed file not yet committed over ``facts``, then stop.
+
+    ``then`` is called with each micro-batch once it is merged, and again if the
+    micro-batch is replayed.
+    """
     load_time = load_time or dt.datetime.now()
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        merge_batch(store, batch, epoch, load_time, facts)
+        if then:
+            then(batch)
+
     query = (
         payload_stream(spark, source, glob, max_files)
-        .writeStream.foreachBatch(lambda df, epoch: merge_batch(store, df, epoch, load_time, facts))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

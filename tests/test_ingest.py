@@ -123,3 +123,13 @@ def test_a_repeated_key_keeps_the_rows_of_its_last_value(spark):
     rows = spark.createDataFrame([tuple(body if i == at else None for i in range(len(BROKER_PAYLOADS)))], BROKER_PAYLOADS)
     assert [(r.symbol, r.netval) for r in payloads.parse_trade_rows(rows).collect()] == [("NEW", 5.0)]
     assert [(r.body_status, r.buy_items) for r in payloads.body_status(rows).collect()] == [("ok", 1)]
+
+
+def test_a_second_value_or_bracket_makes_a_body_malformed(spark):
+    """Made-up bodies; the last one is a single value and stays usable."""
+    from brokerflow.schemas import BROKER_PAYLOADS
+
+    bodies = ['{"response":{}}]', '{"response":{}}] junk', "1],[2", '{"response":{}},{"response":{}}', "", "[", '{"response":{}}']
+    rows = [(i, "AA", "n", "2026-06-17", "2026-06-17T10:00:00", None, body) for i, body in enumerate(bodies)]
+    found = payloads.body_status(spark.createDataFrame(rows, BROKER_PAYLOADS)).orderBy("payload_id").collect()
+    assert [row.body_status for row in found] == ["malformed"] * 6 + ["no_table"]

@@ -30,20 +30,48 @@ def test_export_round_trip(spark, small):
     assert bag(got) == bag(want), diff(got, want)
 
 
-def test_migration_refuses_repeated_keys(spark, small):
-    r = jobs.migrate_legacy_trades(spark, small).first()
-    legacy = read_table(spark, small, "legacy_trades")
-    assert r.legacy_rows == legacy.count()
-    if r.duplicate_keys:
-        assert (r.status, r.rows_written) == ("failed", 0)
-    else:
-        assert (r.status, r.rows_written) == ("migrated", r.legacy_rows)
-
-
-def test_every_job_runs_on_the_odd_tables(spark, odd):
-    for name in ("refresh_all", "publish_rollups", "result_documents", "coverage_gate", "backfill_insights"):
-        assert getattr(jobs, name)(spark, odd).count() >= 0, name
-    assert os.path.isdir(odd)
+def test_migration_refuses_repeated_keys_and_empties_rollups(spark, small):
+    from brokerflow.operators.insights import INSIGHT_COLUMNS
+    from brokerflow.plans import refresh
+    from brokerflow.plans.migrate import migrate_legacy_trades
+    from brokerflow.operators.runs import fold_runs
+    from brokerflow.sources import sinks
+    from brokerflow.sources.store import new_store
+
+    legacy, log = read_table(spark, small, "legacy_trades"), fold_runs(read_table(spark, small, "run_events"))
+    store = new_store(spark, "migrate-test")
+    refresh.refresh_all(read_table(spark, small, "trade_facts"), log, store)
+    before = sinks.read_rollup(store, "pair").count()
+    keys = ["broker_code", "symbol", "trade_date"]
+    repeated = legacy.groupBy(keys).count().where("count > 1").count()
+    refused = migrate_legacy_trades(legacy, store).first()
+    assert repeated > 0 and tuple(refused) == ("failed", legacy.count(), repeated, 0)
+    assert not store.exists(sinks.FACTS) and sinks.read_rollup(store, "pair").count() == before > 0
+
+    unique = legacy.where("table_type = 'buy'")
+    done = migrate_legacy_trades(unique, store).first()
+    assert tuple(done) == ("migrated", unique.count(), 0, unique.count())
+    values = [*keys, "netval", "bval", "sval", "bavg", "savg", "crawl_timestamp"]
+    assert bag(sinks.read_facts(store).select(values).collect()) == bag(unique.select(values).collect())
+    for grain in sinks.ROLLUP_TABLES:
+        assert sinks.read_rollup(store, grain).isEmpty()
+    assert store.read(sinks.INSIGHTS).select(*INSIGHT_COLUMNS).isEmpty()
+    # the next refresh builds them from the migrated facts
+    refresh.refresh_all(sinks.read_facts(store), log, store, force=True)
+    assert not sinks.read_rollup(store, "pair").isEmpty()
+
+
+def test_stored_results_of_the_odd_tables(spark, odd):
+    """Nulls, repeated rows and repeated keys give the same counts stored and computed."""
+    refreshed = {row.period: row for row in jobs.refresh_all(spark, odd).collect()}
+    assert refreshed.keys() == {row.period for row in jobs.eligible_periods(spark, odd).collect()}
+    stored = {(row.rollup, row.period): row.row_count for row in jobs.publish_rollups(spark, odd).collect()}
+    for grain in ("broker", "ticker", "pair"):
+        counts = getattr(jobs, f"{grain}_rollup")(spark, odd).groupBy("period").count().collect()
+        assert {row[0]: row[1] for row in counts} == {period: row[f"{grain}_rows"] for period, row in refreshed.items()}
+        assert {row[0]: row[1] for row in counts} == {period: n for (name, period), n in stored.items() if name == grain}
+    documents = jobs.result_documents(spark, odd)
+    assert documents.count() == jobs.broker_summary(spark, odd).count() > 0
 
 
 def test_refresh_stores_the_same_movers_and_rollups_as_the_queries(spark, small):
