@@ -86,7 +86,10 @@ class BytePieces:
             ends = np.cumsum(self._length[window])
             right_ends = int(self._length[left[a:]].sum()) + np.cumsum(self._length[right[:b]])
             _, mine, theirs = np.intersect1d(ends, right_ends, return_indices=True)
-            same = np.flatnonzero(window[mine] == right[theirs])
+            # a token that begins inside a character proves nothing: the run of blanks
+            # that it ends may be cut before that character, within the token before it
+            whole = self._first[window[mine]] & 0xC0 != 0x80
+            same = np.flatnonzero((window[mine] == right[theirs]) & whole)
             if a == 0 or window[0] == left[a]:
                 if len(same):
                     i, j = mine[same[-1]], theirs[same[-1]]

@@ -159,7 +159,7 @@ class Model:
 
 def score(docs: DataFrame, target_ids: DataFrame, tokenizer: str, common_pairs: int = COMMON_PAIRS) -> DataFrame:
     """Losses of each of ``docs`` per token; ``target_ids`` names the documents of the target."""
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).select("doc_id", "text", half)
     store = new_store(docs.sparkSession, "domain-scores")
     counts = store.stage(count_terms(encode(mark_targets(rows, target_ids), tokenizer)), "counts")

@@ -1,10 +1,10 @@
 """Token counts of whole texts without materialising token ids.
 
-A text is reduced to the frequencies of its distinct words. How many pieces a
-word has is counted once per distinct word and joined to those frequencies, so
-a document's count is a sum over its distinct words. The join is a dictionary
-that each Python worker fills as it meets words: documents stay where they were
-read, nothing is shuffled, and no word is hot.
+A text's count is the sum, over its distinct words, of how often a word occurs
+times how many pieces it has. The pieces of each distinct word of the corpus are
+counted once, in a table. The ``COMMON`` most frequent words go to every worker,
+where they settle most of each text. Only the other words are shuffled, with
+their frequencies, to be joined to the table and summed by document.
 
 Null text counts as empty (0 bytes, 0 tokens). Null ids, repeated rows and
 further columns are passed over: one result row per input row.
@@ -21,26 +21,57 @@ from pyspark.sql import functions as F
 
 from brokerflow.llm.word_pieces import word_pieces
 
-SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean"
+COMMON = 1 << 17
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
-    """Bytes and tokens of each text, and whether it has more than ``limit`` tokens."""
+def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``word``, its number of ``pieces`` and how often it occurs (``n``), for each distinct word of all texts."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_pieces(tokenizer)
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch["text"]:
+                found.update(encoder.words(text.as_py() or ""))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_pieces(tokenizer)
         for batch in batches:
-            sizes, totals = [], []
+            known = encoder.pieces()
+            pieces = [len(known[word]) // 4 for word in batch["word"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(pieces, pa.int64()), batch["n"]], names=["word", "pieces", "n"])
+
+    words = docs.select(F.col("text").cast("string")).mapInArrow(split, "word string, n bigint")
+    return words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(count, "word string, pieces bigint, n bigint")
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, common: int = COMMON) -> DataFrame:
+    """Bytes and tokens of each text, and whether it has more than ``limit`` tokens."""
+    table = piece_counts(docs, tokenizer).checkpoint()
+    frequent = table.orderBy(F.desc("n"), "word").limit(common).select("word", "pieces")
+    shared = docs.sparkSession.sparkContext.broadcast({word: pieces for word, pieces in frequent.collect()})
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known = word_pieces(tokenizer), shared.value
+        kind = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
+        for batch in batches:
+            sizes, totals, others = [], [], []
             for text in batch["text"]:
                 text = text.as_py() or ""
                 frequency = Counter(encoder.words(text))
-                pieces = encoder.pieces()
                 sizes.append(len(text.encode()))
-                totals.append(sum(n * len(pieces[word]) for word, n in frequency.items()) // 4)
-            over = [n > limit for n in totals]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(totals, pa.int64()), pa.array(over, pa.bool_())],
-                names=["doc_id", "n_bytes", "n_tokens", "over_limit"],
-            )
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(count, SCHEMA)
+                totals.append(sum(n * known.get(word, 0) for word, n in frequency.items()))
+                others.append([{"word": word, "times": n} for word, n in frequency.items() if word not in known])
+            columns = [batch["row"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(totals, pa.int64()), pa.array(others, kind)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n_bytes", "settled", "others"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    counted = rows.mapInArrow(settle, "row bigint, doc_id bigint, n_bytes bigint, settled bigint, others array<struct<word: string, times: bigint>>")
+    counted = counted.checkpoint()
+    key = "row", "doc_id", "n_bytes", "settled"
+    whole = counted.where(F.size("others") == 0).select(*key, F.lit(0).cast("bigint").alias("rest"))
+    parts = counted.select(*key, F.inline("others")).join(table.select("word", "pieces"), "word")
+    rest = parts.groupBy(*key).agg(F.sum(F.col("times") * F.col("pieces")).alias("rest"))
+    total = (F.col("settled") + F.col("rest")).alias("n_tokens")
+    return whole.unionByName(rest).select("doc_id", "n_bytes", total).withColumn("over_limit", F.col("n_tokens") > limit)

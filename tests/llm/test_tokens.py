@@ -40,8 +40,9 @@ def test_word_pieces_equal_the_library():
         assert word_pieces(WORDS).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_counts(docs):
-    rows = token_counts.count_tokens(docs, WORDS, limit=100).collect()
+@pytest.mark.parametrize("common", [token_counts.COMMON, 3, 0])
+def test_counts(docs, common):
+    rows = token_counts.count_tokens(docs, WORDS, 100, common).collect()
     expected = [(len((t or "").encode()), len(plain_ids(WORDS, t))) for t in TEXTS]
     assert sorted((r.n_bytes, r.n_tokens) for r in rows) == sorted(expected)
     assert all(r.over_limit == (r.n_tokens > 100) for r in rows)
@@ -58,6 +59,16 @@ def test_joined_halves_equal_one_encoding():
             assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_halves_are_joined_within_runs_of_wide_blanks():
+    """Blanks of one to three bytes, whose tokens can end inside a character."""
+    rng, coder, tokenizer = random.Random(3), byte_pieces.byte_pieces(BYTES), Tokenizer.from_file(BYTES)
+    blanks = [" ", "  ", "\u2003", "\u2003 ", " \u2003", "a", "bc", "\u3000", "\xa0", "\n", "12", "é", "'s", "."]
+    for _ in range(10_000):
+        text = "".join(rng.choices(blanks[: rng.choice([6, 9, 14])], k=rng.randint(10, 120)))
+        ids = coder.join_all([coder.encode(part) for part in coder.halves(text, rng.choice([26, 40, 80]))])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_digests(docs):
     def digest(text):
         ids = np.array(plain_ids(BYTES, text), "<u4")
