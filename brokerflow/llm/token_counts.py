@@ -2,7 +2,7 @@
 
 A text's count is the sum, over its distinct words, of how often a word occurs
 times how many pieces it has. The pieces of each distinct word of the corpus are
-counted once, in a table. The ``COMMON`` most frequent words go to every worker,
+counted once, in a table. Up to ``COMMON`` of the most frequent words go to every worker,
 where they settle most of each text. Only the other words are shuffled, with
 their frequencies, to be joined to the table and summed by document.
 
@@ -46,11 +46,27 @@ def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(count, "word string, pieces bigint, n bigint")
 
 
+def frequent_words(table: DataFrame, most: int) -> dict[str, int]:
+    """Pieces of the most frequent words, at most ``most`` of them.
+
+    Words are chosen by levels of frequency, so that only the chosen ones leave their tasks.
+    """
+    # an eighth of a doubling apart, so there are few levels however large the counts
+    level = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for found, n in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += n
+        if total > most:
+            break
+        least = found
+    chosen = table.where(F.lit(False) if least is None else level >= least).select("word", "pieces")
+    return {word: pieces for word, pieces in chosen.collect()}
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, common: int = COMMON) -> DataFrame:
     """Bytes and tokens of each text, and whether it has more than ``limit`` tokens."""
     table = piece_counts(docs, tokenizer).checkpoint()
-    frequent = table.orderBy(F.desc("n"), "word").limit(common).select("word", "pieces")
-    shared = docs.sparkSession.sparkContext.broadcast({word: pieces for word, pieces in frequent.collect()})
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_words(table, common))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = word_pieces(tokenizer), shared.value

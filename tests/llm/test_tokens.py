@@ -40,7 +40,7 @@ def test_word_pieces_equal_the_library():
         assert word_pieces(WORDS).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("common", [token_counts.COMMON, 3, 0])
+@pytest.mark.parametrize("common", [token_counts.COMMON, 9, 0])
 def test_counts(docs, common):
     rows = token_counts.count_tokens(docs, WORDS, 100, common).collect()
     expected = [(len((t or "").encode()), len(plain_ids(WORDS, t))) for t in TEXTS]
