@@ -11,9 +11,11 @@ from brokerflow.schemas import MONEY
 VALUES = ("netval", "bval", "sval")
 
 
-def broker_symbol_history(facts: DataFrame, days: int = 60) -> DataFrame:
-    """Each pair's net, buy and sell value on every one of the ``days`` newest trade dates, 0 where it has none."""
-    window = fact_dates(facts).where(F.col("rank") <= days)
+def broker_symbol_history(facts: DataFrame, days: int | None = 60) -> DataFrame:
+    """Each pair's net, buy and sell value on every one of the ``days`` newest trade dates (None: all), 0 where it has none."""
+    window = fact_dates(facts)
+    if days is not None:
+        window = window.where(F.col("rank") <= days)
     dates = window.agg(F.sort_array(F.collect_list("trade_date")).alias("trade_dates"))
     day = F.struct("trade_date", F.struct(*VALUES).alias("values"))
     pairs = (

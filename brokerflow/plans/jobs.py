@@ -19,6 +19,8 @@ from brokerflow.operators import (
     activity,
     dimensions,
     followers,
+    groups,
+    influence,
     insights,
     lots,
     names,
@@ -26,6 +28,7 @@ from brokerflow.operators import (
     periods,
     pivot,
     quality,
+    regimes,
     reports,
     rollups,
     runs,
@@ -36,7 +39,7 @@ from brokerflow.operators import (
 )
 from brokerflow.plans import daily, incremental, migrate, refresh
 from brokerflow.sources import export, sinks
-from brokerflow.sources.store import new_store
+from brokerflow.sources.store import TableStore, new_store
 from brokerflow.sources.tables import Tables, stream_path
 from brokerflow.streaming import alerts, ingest, monitors
 
@@ -76,6 +79,13 @@ def _stored(spark: SparkSession, rows: DataFrame, name: str, partition_by=()) ->
     return store.read(name, rows.schema)
 
 
+def _finished(store: TableStore, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to ``store`` and read back, without the steps staged on the way."""
+    store.write(rows, name)
+    store.release_staged()
+    return store.read(name, rows.schema)
+
+
 def _quarantined(spark: SparkSession, rows: DataFrame, refused, name: str) -> DataFrame:
     """``rows`` as stored once; the refused ones are also kept by crawl date in ``quarantine``."""
     store = new_store(spark, name)
@@ -448,6 +458,36 @@ def broker_track_record(spark, root):
     return followers.broker_track_record(_t(spark, root).trade_facts)
 
 
+def follow_movers_backtest(spark, root):
+    """Growth of money that follows the top movers, against that of the whole market."""
+    store = new_store(spark, "follow_movers_backtest")
+    return _finished(store, followers.follow_movers_backtest(_t(spark, root).trade_facts, store), "growth")
+
+
+def broker_groups(spark, root):
+    """Groups of brokers that trade alike."""
+    facts, store = _t(spark, root).trade_facts, new_store(spark, "broker_groups")
+    brokers = facts.select("broker_code").distinct()
+    return _finished(store, groups.broker_groups(brokers, followers.broker_similarity(facts), store), "groups")
+
+
+def co_accumulated_symbols(spark, root):
+    """Sets of symbols that brokers accumulate together on one day."""
+    store = new_store(spark, "co_accumulated_symbols")
+    return _finished(store, groups.co_accumulated_symbols(_t(spark, root).trade_facts, store), "symbol_sets")
+
+
+def flow_influence(spark, root):
+    """Brokers and symbols scored by the flow they attract from influential sellers."""
+    store = new_store(spark, "flow_influence")
+    return _finished(store, influence.flow_influence(_t(spark, root).trade_facts, store), "influence")
+
+
+def flow_regimes(spark, root):
+    """Dates on which a broker's daily flow in a symbol changes its level."""
+    return regimes.flow_regimes(trends.broker_symbol_history(_t(spark, root).trade_facts, days=None))
+
+
 def fifo_profit(spark, root):
     """Realised profit per broker and symbol when sales take the oldest shares held."""
     return lots.fifo_profit(_t(spark, root).trade_facts)
