@@ -178,12 +178,13 @@ def publish_rollups(spark, root):
     t = _t(spark, root)
     store = new_store(spark, "publish_rollups")
     facts, log = t.trade_facts, _runs(t)
-    windows = periods.period_windows(facts, log).checkpoint()
+    windows = store.stage(periods.period_windows(facts, log), "windows")
     eligible = windows.select("period").distinct()
-    grains = rollups.rollups_from_pairs(rollups.period_state(facts, windows, rollups.GRAIN_KEYS["pair"]).checkpoint())
+    grains = rollups.rollups_from_pairs(store.stage(rollups.period_state(facts, windows, rollups.GRAIN_KEYS["pair"]), "state"))
     grains["pair"] = rollups.with_share(grains["pair"], grains["ticker"])
     sinks.publish_rollups(store, grains, eligible)
     sinks.publish_daily_totals(store, rollups.daily_totals_with_latest(facts, log))
+    store.release_staged()
     counts = [
         sinks.read_rollup(store, g).groupBy("period").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(g).alias("rollup"), "period", "row_count"

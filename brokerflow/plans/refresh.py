@@ -3,9 +3,9 @@
 One scan of the facts feeds all periods, grains and both mover lists: facts
 are tagged with the periods and lists whose dates hold them (a broadcast of
 at most one row per label and date), aggregated once to broker-symbol
-state, and that state is checkpointed to the shared folder.  Broker and
-ticker grains, shares, counts and the mover rankings are then derived from
-the checkpoint, never from the facts again.
+state, and that state is staged in the store until the refresh is done.
+Broker and ticker grains, shares, counts and the mover rankings are then
+derived from it, never from the facts again.
 """
 
 from __future__ import annotations
@@ -65,14 +65,17 @@ def refresh_all(
         F.lit(None).cast("date").alias("period_start"),
         F.lit(None).cast("date").alias("period_end"),
     )
-    tagged = windows.unionByName(lists).checkpoint()
+    mark = store.staging_mark()
+    tagged = store.stage(windows.unionByName(lists), "windows")
     mover_types = [name for name, _ in MOVER_LISTS]
     eligible = (
         tagged.where(~F.col("period").isin(*mover_types))
         .groupBy("period", "period_start", "period_end")
         .agg(F.count(F.lit(1)).cast("int").alias("date_count"))
     )
-    state = period_state(facts, tagged, GRAIN_KEYS["pair"]).checkpoint()
+    # one row per label, kept beyond the staged windows
+    eligible = spark.createDataFrame(eligible.collect(), eligible.schema)
+    state = store.stage(period_state(facts, tagged, GRAIN_KEYS["pair"]), "state")
     grains = rollups_from_pairs(state.where(~F.col("period").isin(*mover_types)))
     grains["pair"] = with_share(grains["pair"], grains["ticker"])
 
@@ -86,6 +89,7 @@ def refresh_all(
 
     movers = rank_movers(state.where(F.col("period").isin(*mover_types)).withColumnRenamed("period", "insight_type"), ("insight_type",))
     sinks.replace_insights(store, movers.select(day.alias("insight_date"), *INSIGHT_COLUMNS[1:]))
+    store.release_staged(mark)
     return rollup_counts({g: sinks.read_rollup(store, g) for g in ("broker", "ticker", "pair")}, eligible)
 
 

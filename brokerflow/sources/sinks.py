@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from brokerflow.operators.insights import INSIGHT_COLUMNS
 from brokerflow.schemas import FACT_KEY, MEASURES, TRADE_FACTS
@@ -107,27 +108,31 @@ def publish_rollups(
 ) -> None:
     """Store each rollup grain so every computed period is replaced whole.
 
-    ``periods`` lists the computed period labels.  Rows of other periods
-    stay.  With ``keep_stale`` nothing is ever deleted: only keys present in
-    the new result are replaced, as a store that only upserts behaves.
-    Rollup tables are bounded by brokers x symbols x periods, so each is
-    rewritten from a staged copy, partitioned by period; a large period is
-    written by several tasks.
+    ``periods`` lists the computed period labels; files of other periods are
+    not touched. A period without rows is emptied. ``grains`` must not read from
+    ``store``. With ``keep_stale`` nothing is ever deleted: only keys present in
+    the new result are replaced, as a store that only upserts behaves, and tables
+    are rewritten from a staged copy. A large period is written by several tasks.
     """
     for grain, rows in grains.items():
-        name = ROLLUP_TABLES[grain]
-        if store.exists(name):
-            old = store.read(name).select(*rows.columns)
-            if keep_stale:
-                keep = old.join(rows.select("period", *ROLLUP_KEYS[grain]), ["period", *ROLLUP_KEYS[grain]], "left_anti")
-            else:
-                keep = old.join(F.broadcast(periods.select("period")), "period", "left_anti")
-            rows = rows.unionByName(keep)
-        store.replace_table(rows.repartitionByRange("period", *ROLLUP_KEYS[grain]), name, ["period"])
+        name, keys = ROLLUP_TABLES[grain], ["period", *ROLLUP_KEYS[grain]]
+        if not store.exists(name):
+            store.write(rows.repartitionByRange(*keys), name, ["period"])
+        elif keep_stale:
+            keep = read_rollup(store, grain).select(*rows.columns).join(rows.select(*keys), keys, "left_anti")
+            store.replace_table(rows.unionByName(keep).repartitionByRange(*keys), name, ["period"])
+        else:
+            stored = read_rollup(store, grain).select("period").distinct().join(periods, "period", "left_semi")
+            emptied = stored.join(rows, "period", "left_anti").collect()  # a few labels at most
+            store.overwrite_partitions(rows.repartitionByRange(*keys), name, ["period"])
+            for (label,) in emptied:
+                store.write(rows.drop("period").limit(0), f"{name}/period={label}")
 
 
 def read_rollup(store: TableStore, grain: str) -> DataFrame:
-    return store.read(ROLLUP_TABLES[grain])
+    """A stored rollup; its periods are text, though labels such as ``2d`` also read as numbers."""
+    fields = store.read(ROLLUP_TABLES[grain]).schema
+    return store.read(ROLLUP_TABLES[grain], StructType([StructField(f.name, StringType()) if f.name == "period" else f for f in fields]))
 
 
 def publish_daily_totals(store: TableStore, totals: DataFrame) -> None:

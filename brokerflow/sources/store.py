@@ -103,15 +103,14 @@ class TableStore:
             self.write(df, name, partition_by)
             return
         mark = self.staging_mark()
-        staged = self.stage(df, name)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+        self.overwrite_partitions(self.stage(df, name), name, partition_by)
         self.release_staged(mark)
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by) -> None:
+        """Like ``replace_partitions`` without a staged copy; ``df`` must not read from the table."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
+
     def replace_table(self, df: DataFrame, name: str, partition_by=()) -> None:
         """Overwrite the whole table (from a staged copy when it exists)."""
         if not self.exists(name):

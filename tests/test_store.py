@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -106,3 +107,18 @@ def test_manifest_is_computed_in_parallel_with_one_file_per_date(spark, tmp_path
     manifest = str(tmp_path / "manifest")
     assert spark.read.json(manifest).select("task").distinct().count() == 4
     assert [len(list(day.glob("*.json"))) for day in (tmp_path / "manifest").glob("crawl_date=*")] == [1] * 4
+
+
+def test_publishing_touches_computed_periods_only(spark):
+    """Made-up rollups: '2d' is replaced, '3d' loses all rows, '5d' is not computed again."""
+    store = new_store(spark, "publish-test")
+    rows = lambda *r: spark.createDataFrame(r, "period string, broker_code string, total_bval int")
+    labels = lambda *names: spark.createDataFrame([(n,) for n in names], "period string")
+    name = sinks.ROLLUP_TABLES["broker"]
+    files = lambda: set(glob.glob(f"{store.path(name)}/period=5d/*.parquet"))
+    sinks.publish_rollups(store, {"broker": rows(("2d", "A", 1), ("2d", "B", 1), ("3d", "A", 1), ("5d", "A", 1))}, labels("2d", "3d", "5d"))
+    before = files()
+    sinks.publish_rollups(store, {"broker": rows(("2d", "A", 2))}, labels("2d", "3d"))
+    found = sinks.read_rollup(store, "broker").select("period", "broker_code", "total_bval").collect()
+    assert sorted(map(tuple, found)) == [("2d", "A", 2), ("5d", "A", 1)]
+    assert files() == before != set()
