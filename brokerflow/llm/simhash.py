@@ -42,6 +42,7 @@ UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHINGLE = 4
 DISTANCE = 4
 CROWD = 20_000
+SPREAD = 16
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -175,8 +176,12 @@ def near_duplicates(
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     roots = components(links(distinct, distance, crowd)).withColumnRenamed("node", "bits")
     rooted = distinct.join(roots, "bits", "left").select("bits", F.coalesce("root", "bits").alias("root"), "first")
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_bits = rooted.join(smallest, "root").select("bits", "component_id")
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")).where("n > 1")
+    # one component may hold a large part of all fingerprints: its members are dealt over several tasks
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    dealt = rooted.withColumn("part", F.pmod(F.xxhash64("bits"), F.lit(SPREAD)).cast("int"))
+    joined = dealt.join(smallest.select("root", "component_id", parts), ["root", "part"], "left")
+    of_bits = joined.select("bits", F.coalesce("component_id", "first").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("bits"), 16, "0"))
     return prints.join(of_bits, "bits").select("doc_id", digits.alias("fingerprint"), "component_id")
 
