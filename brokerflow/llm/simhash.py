@@ -174,7 +174,7 @@ def near_duplicates(
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` (smallest id of the component) per document."""
     prints = fingerprints(docs, shingle).checkpoint()
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = components(links(distinct, distance, crowd)).withColumnRenamed("node", "bits")
+    roots = components(links(distinct, distance, crowd).checkpoint()).withColumnRenamed("node", "bits")
     rooted = distinct.join(roots, "bits", "left").select("bits", F.coalesce("root", "bits").alias("root"), "first")
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("n")).where("n > 1")
     # one component may hold a large part of all fingerprints: its members are dealt over several tasks
