@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,8 @@ from brokerflow.sources.store import TableStore
 
 LEAST_GAIN = 5e-7
 LEAST_PERCENT = 3
+BLOCK = 256
+"""Symbols that are compared at once with as many others."""
 
 
 def _changes(links: DataFrame, members: DataFrame, total: float) -> DataFrame:
@@ -90,23 +96,106 @@ def broker_groups(brokers: DataFrame, similar: DataFrame, store: TableStore) ->
     )
 
 
+def _numbered(bought: DataFrame) -> DataFrame:
+    """The baskets, numbered from 0 without gaps. Only the dates, with their counts, meet in one task."""
+    baskets = bought.select("broker_code", "trade_date").distinct()
+    before = F.sum("count").over(Window.orderBy("trade_date")) - F.col("count")
+    starts = baskets.groupBy("trade_date").count().select("trade_date", before.alias("start"))
+    place = F.row_number().over(Window.partitionBy("trade_date").orderBy("broker_code")) - 1
+    return baskets.join(starts, "trade_date").select("broker_code", "trade_date", (F.col("start") + place).alias("basket"))
+
+
+def _bits(column: pa.ChunkedArray) -> np.ndarray:
+    """One row of 64-bit words per symbol or set, with a bit for each basket that holds it."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def _shared(bits: np.ndarray, others: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of ``others`` share at least ``least`` baskets with ``bits``, how many, and the bits of these baskets."""
+    both = others & bits
+    support = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+    enough = np.flatnonzero(support >= least)
+    return enough, support[enough], both[enough]
+
+
+def _frequent_pairs(symbols: DataFrame, blocks: int, least: int) -> DataFrame:
+    """Each two ``symbols`` (``symbol``, ``support``, ``bits``) that share enough baskets, the rarer one as ``first``.
+
+    Symbols are dealt into blocks, and every two blocks meet in a task of their own.
+    """
+
+    def meet(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("support", "ascending"), ("symbol", "ascending")])
+        names, support, bits, block = rows["symbol"].to_pylist(), rows["support"].to_numpy(), _bits(rows["bits"]), rows["block"].to_numpy()
+        low, high = (np.flatnonzero(block == x.as_py()) for x in key)
+        for i, name in enumerate(names):
+            rest = high if block[i] == key[0].as_py() else low
+            rest = rest[np.searchsorted(rest, i, "right") :]
+            enough, _, both = _shared(bits[i], bits[rest], least)
+            if n := len(enough):
+                later = rest[enough]
+                columns = [[name] * n, [support[i]] * n, [names[k] for k in later], support[later], [x.tobytes() for x in both]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["first", "first_support", "symbol", "support", "bits"])
+
+    block = F.pmod(F.hash("symbol"), F.lit(blocks))
+    dealt = symbols.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    meeting = dealt.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return meeting.applyInArrow(meet, "first string, first_support bigint, symbol string, support bigint, bits binary")
+
+
+def _sets_of_pairs(pairs: DataFrame, count: int, least: int) -> DataFrame:
+    """All sets of two or more symbols, found from the pairs that share their rarest symbol.
+
+    A set grows by symbols that still share enough baskets with all of it, so
+    only the baskets of one set's next symbols are held at each size.
+    """
+
+    def grow(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("support", "ascending"), ("symbol", "ascending")])
+        names, shares, bits = np.array(rows["symbol"].to_pylist(), object), rows["support"].to_numpy() / count, _bits(rows["bits"])
+
+        def larger(begun: list[str], chance: float, later: np.ndarray, support: np.ndarray, bits: np.ndarray):
+            yield begun, names[later], support, support / count / (chance * shares[later])
+            for i, k in enumerate(later[:-1]):
+                enough, shared, both = _shared(bits[i], bits[i + 1 :], least)
+                if len(enough):
+                    yield from larger([*begun, names[k]], chance * shares[k], later[i + 1 :][enough], shared, both)
+
+        first, support = (x.as_py() for x in key)
+        found = larger([first], support / count, np.arange(len(names)), np.bitwise_count(bits).sum(axis=1, dtype=np.int64), bits)
+        while part := list(islice(found, 1000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*part)], names=["begun", "symbol", "support", "lift"])
+
+    schema = "begun array<string>, symbol array<string>, support array<bigint>, lift array<double>"
+    found = pairs.groupBy("first", "first_support").applyInArrow(grow, schema)
+    each = found.select("begun", F.inline(F.arrays_zip("symbol", "support", "lift")))
+    return each.select(F.sort_array(F.concat("begun", F.array("symbol"))).alias("symbols"), "support", "lift")
+
+
 def co_accumulated_symbols(facts: DataFrame, store: TableStore, percent: int = LEAST_PERCENT) -> DataFrame:
     """Sets of symbols that a broker bought on balance on one day, for at least ``percent`` of all such baskets.
 
     ``lift`` compares a set's share of the baskets with what chance would give.
-    At most 100 / ``percent`` times the mean basket's number of symbols are
-    frequent, so their shares fit one map. Baskets and sets are staged in
-    ``store``; release them once the result is written.
+    Each frequent symbol keeps one bit per basket. Sets are counted by comparing
+    bits, so a basket may hold any number of symbols. Baskets and frequent
+    symbols are staged in ``store``; release them once the result is written.
     """
-    bought = facts.where("netval > 0").groupBy("broker_code", "trade_date").agg(F.collect_set("symbol").alias("items"))
-    baskets = store.stage(bought.select("items"), "baskets")
+    bought = facts.where("netval > 0").select("broker_code", "trade_date", "symbol")
+    baskets = store.stage(_numbered(bought), "baskets")
     count = baskets.count()
-    # half a basket below the whole number that is needed, out of reach of rounding
-    least = (-(-count * percent // 100) - 0.5) / max(count, 1)
-    mined = FPGrowth(itemsCol="items", minSupport=max(least, 0.0)).fit(baskets).freqItemsets
-    sets = store.stage(mined.select(F.sort_array("items").alias("symbols"), F.col("freq").alias("support")), "sets")
-    share = F.col("support") / F.lit(max(count, 1))
-    single = sets.where(F.size("symbols") == 1).select(F.struct(F.col("symbols")[0], share).alias("entry"))
-    shares = single.agg(F.map_from_entries(F.collect_list("entry")).alias("shares")).scalar()
-    chance = F.aggregate("symbols", F.lit(1.0), lambda product, symbol: product * F.col("shares")[symbol])
-    return sets.withColumn("shares", shares).select("symbols", "support", (share / chance).alias("lift"))
+    least, words = max(-(-count * percent // 100), 1), -(-count // 64)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for places in batch["baskets"]:
+                held = np.zeros(words * 64, bool)
+                held[places.values.to_numpy()] = True
+                packed.append(np.packbits(held).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["symbol"], batch["support"], pa.array(packed, pa.binary())], names=["symbol", "support", "bits"])
+
+    held = bought.join(baskets, ["broker_code", "trade_date"]).groupBy("symbol").agg(F.collect_set("basket").alias("baskets"))
+    often = held.select("symbol", F.size("baskets").cast("bigint").alias("support"), "baskets").where(F.col("support") >= least)
+    symbols = store.stage(often.mapInArrow(pack, "symbol string, support bigint, bits binary"), "symbols")
+    pairs = _frequent_pairs(symbols, max(-(-symbols.count() // BLOCK), 1), least)
+    return symbols.select(F.array("symbol").alias("symbols"), "support", F.lit(1.0).alias("lift")).union(_sets_of_pairs(pairs, count, least))

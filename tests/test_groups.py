@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from brokerflow.operators import followers, groups, influence, regimes, trends
 from brokerflow.schemas import TRADE_FACTS
@@ -97,6 +98,17 @@ def test_a_set_in_exactly_the_least_share_counts(spark):
     assert {tuple(r.symbols): r.support for r in found} == {("often",): 100, ("bound",): 3, ("bound", "often"): 3}
 
 
+def test_baskets_may_hold_thousands_of_symbols(spark):
+    held = np.random.default_rng(6).random((100, 3000)) < 0.5
+    baskets = spark.createDataFrame([("X", DAYS[0] + dt.timedelta(i), [*map(str, np.flatnonzero(row))]) for i, row in enumerate(held)], "broker_code string, trade_date date, symbols array<string>")
+    bought = baskets.select("broker_code", "trade_date", F.explode("symbols").alias("symbol"), F.lit(1).alias("netval"))
+    found = groups.co_accumulated_symbols(bought, new_store(spark, "sets"), percent=40).collect()
+    together = held.T.astype(int) @ held
+    expected = {frozenset(map(str, (i, j))): together[i, j] for i, j in np.argwhere(np.triu(together >= 40)).tolist()}
+    assert {frozenset(r.symbols): r.support for r in found if len(r.symbols) < 3} == expected
+    assert sum(len(s) == 2 for s in expected) > 100
+
+
 def test_influence_equals_a_dense_solution(spark):
     rng = random.Random(3)
     brokers, symbols = ["A", "B", "C", "S1", "idle"], ["S1", "S2", "S3", "A"]
