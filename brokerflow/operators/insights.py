@@ -7,11 +7,16 @@ most k rows per list to the final ranking whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brokerflow.functions.layout import by_pair
 from brokerflow.functions.measures import fact_state, weighted_price, with_quantity
-from brokerflow.operators.periods import fact_dates, newest_dates
+from brokerflow.operators.periods import newest_dates
 from brokerflow.operators.rollups import BROKER_ROLLUP_SQL
 from brokerflow.operators.runs import RUN_LOG_SQL, latest_success
 from brokerflow.schemas import MEASURES, MONEY
@@ -22,6 +27,9 @@ MOVER_LISTS = (("top_netval_5d", 5), ("top_netval_month", 30))
 
 TOP_N = 20
 
+BLOCK_CELLS = 1 << 21
+"""Pairs times dates that a task sums at once."""
+
 PERIOD_LIST = (
     ("today", "top_netval_5d"),
     ("2d", "top_netval_5d"),
@@ -78,121 +86,69 @@ def top_movers(facts: DataFrame, runs: DataFrame, lists=MOVER_LISTS, top_n: int
     )
 
 
+def _best_pairs(rows: pa.Table, dates: np.ndarray, lists, top_n: int, block_cells: int = BLOCK_CELLS) -> Iterator[pa.RecordBatch]:
+    """The ``top_n`` pairs of every date and list among ``rows``, which hold whole pairs.
+
+    Running sums over the calendar give a pair's total in every window. Pairs
+    are taken in order, a block at a time, so equal totals stay in order too.
+    """
+    rows = rows.sort_by([("symbol", "ascending"), ("broker_code", "ascending")])
+    codes = [rows[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("symbol", "broker_code")]
+    begins = np.flatnonzero(np.append(True, (np.diff(codes[0]) != 0) | (np.diff(codes[1]) != 0)))
+    pair = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(rows))))
+    at = np.searchsorted(dates, rows["trade_date"].to_numpy())
+    known, net = rows["net"].is_valid().to_numpy(), rows["net"].fill_null(0).to_numpy()
+    width = max(block_cells // len(dates), 1)
+    for first in range(0, len(begins), width):
+        part = slice(*np.searchsorted(pair, [first, first + width]))
+        # after the sums up to each date: rows, rows with a net value, net value
+        sums = np.zeros((3, len(dates) + 1, min(width, len(begins) - first)), np.int64)
+        for total, value in zip(sums, (1, known[part], net[part])):
+            np.add.at(total, (at[part] + 1, pair[part] - first), value)
+        sums = np.cumsum(sums, axis=1, out=sums)
+        for name, days in lists:
+            for end in range(1, len(dates) + 1):
+                start = max(end - days, 0)
+                held, valued, value = sums[:, end] - sums[:, start]
+                # a total without any value comes first
+                value = np.where(valued > 0, value, np.iinfo(np.int64).max)
+                found = np.flatnonzero(held)
+                if len(found) > top_n:
+                    found = found[value[found] >= np.partition(value[found], -top_n)[-top_n]]
+                found = found[np.argsort(-value[found], kind="stable")[:top_n]]
+                if n := len(found):
+                    named = rows.select(["symbol", "broker_code"]).take(begins[first + found]).combine_chunks()
+                    columns = [pa.array([name] * n), pa.array(np.repeat(dates[[start]], n)), pa.array(np.repeat(dates[[end - 1]], n))]
+                    columns += [c.combine_chunks() for c in named.columns] + [pa.array(value[found], mask=valued[found] == 0)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["insight_type", "since", "insight_date", "symbol", "broker_code", "net"])
+
+
 def backfill_insights(facts: DataFrame, store: TableStore, lists=MOVER_LISTS, top_n: int = TOP_N) -> DataFrame:
     """Top movers for every trade date D as if D were the reference date.
 
-    Each list of D covers the ``days`` newest distinct trade dates not after
-    D.  Rather than copying every fact row into each of the up to 35 windows
-    that hold it, each row becomes two events per list: its state enters a
-    window at its own date and leaves ``days`` dates later.  Running sums of
-    the events per pair (a window ordered by date index) give the window
-    totals at every date; a totals row then holds until the pair's next
-    event, so it is expanded over that stretch only while something is in
-    the window.  The facts are shuffled once by pair: the event aggregation
-    and the running window both reuse that partitioning, and a pair's
-    partition holds at most four events per trade date.  Only the per-task
-    top-k of each (D, list) travels to the final ranking.
-
-    The totals rows are staged in ``store``; release them once the result is written.
-    """
-    dates = fact_dates(facts)
-    kinds = F.array(*[F.struct(F.lit(t).alias("insight_type"), F.lit(d).alias("days")) for t, d in lists])
-    state = {
-        "net": F.col("netval"),
-        "b": F.col("bval"),
-        "s": F.col("sval"),
-        "bq": F.col("bq"),
-        "sq": F.col("sq"),
-        "nn": F.col("netval").isNotNull().cast("int"),
-        "nb": F.col("bval").isNotNull().cast("int"),
-        "ns": F.col("sval").isNotNull().cast("int"),
-        "n": F.lit(1),
-    }
-    # date index: -1 is the newest date, smaller is older
-    rows = (
-        with_quantity(facts)
-        .repartition("symbol", "broker_code")
-        .join(F.broadcast(dates), "trade_date")
-        .select("symbol", "broker_code", (-F.col("rank")).alias("u"), F.explode(kinds).alias("k"), *[v.alias(c) for c, v in state.items()])
-    )
-    moves = F.array(
-        F.struct(F.col("u").alias("at"), F.lit(1).alias("sign")),
-        F.struct((F.col("u") + F.col("k.days")).alias("at"), F.lit(-1).alias("sign")),
-    )
-    events = rows.select("symbol", "broker_code", F.col("k.insight_type").alias("insight_type"), F.explode(moves).alias("e"), *state)
-    deltas = events.groupBy("insight_type", "symbol", "broker_code", F.col("e.at").alias("at")).agg(
-        # negate rather than multiply by the sign: the decimal type stays exact
-        *[F.sum(F.when(F.col("e.sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c) for c in state]
-    )
-    pair = Window.partitionBy("insight_type", "symbol", "broker_code").orderBy("at")
-    running = deltas.select(
-        "insight_type",
-        "symbol",
-        "broker_code",
-        "at",
-        F.lead("at").over(pair).alias("next_at"),
-        *[F.sum(c).over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(c) for c in state],
-    )
-    stretches = running.where((F.col("n") > 0) & (F.col("at") <= -1)).select(
-        "insight_type",
-        "symbol",
-        "broker_code",
-        F.col("at").alias("lo"),
-        F.least(F.col("next_at") - 1, F.lit(-1)).alias("hi"),
-        F.when(F.col("nn") > 0, F.col("net")).alias("net"),
-        F.when(F.col("nb") > 0, F.col("b")).alias("b"),
-        F.when(F.col("ns") > 0, F.col("s")).alias("s"),
-        "bq",
-        "sq",
-    )
-    # both the floors and the expansion read the stretches: cut the lineage once
-    held = _prune(store.stage(stretches, "stretches"), top_n)
-    held = held.select(
-        "insight_type", "symbol", "broker_code", F.explode(F.sequence("lo", "hi")).alias("u"), "net", "b", "s", "bq", "sq", "floor"
-    )
-    # per date, drop what falls below that date's bound (nulls rank first and stay)
-    held = held.where(
-        F.col("net").isNull() | _floor(F.col("u")).isNull() | (F.col("net") >= _floor(F.col("u")))
-    ).drop("floor")
-    named = held.join(F.broadcast(dates.select((-F.col("rank")).alias("u"), F.col("trade_date").alias("insight_date"))), "u")
-    ranked = rank_movers(named, ("insight_date", "insight_type"), top_n)
-    return ranked.select(*INSIGHT_COLUMNS)
-
-
-def _floor(u: Column) -> Column:
-    """The floor of date index ``u``: index -1 comes first in the list."""
-    return F.get("floor", -1 - u)
-
-
-def _prune(stretches: DataFrame, top_n: int) -> DataFrame:
-    """Drop stretches that cannot reach the top ``top_n`` on any date they cover.
-
-    Every stretch starting on date D covers D, so the ``top_n``-th best net
-    value among them is a lower bound ("floor") of the true ``top_n``-th
-    value on D.  A stretch whose value is below the floor of every date it
-    covers never ranks; one that covers a date without a floor always stays.
-    The floors are one value per list and date, gathered into one array per
-    list, in order of date index, and broadcast: their size is bounded by the
-    calendar.
+    Each list of D covers the ``days`` newest distinct trade dates not after D.
+    Ranking needs only the net values, so these alone are shuffled, once and by
+    pair; each task hands on its best pairs of every date and list. The measures
+    of the pairs that rank are then summed from the facts, which stay where they
+    are: the ranking has at most ``top_n`` rows per date and list and is
+    broadcast.
+
+    The ranking is staged in ``store``; release it once the result is written.
     """
-    best = Window.partitionBy("insight_type", "lo").orderBy(F.col("net").desc())
-    floors = (
-        stretches.where(F.col("net").isNotNull())
-        .withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") <= top_n)
-        .groupBy("insight_type", "lo")
-        .agg(F.count(F.lit(1)).alias("_k"), F.min("net").alias("_t"))
-        .where(F.col("_k") == top_n)
-        .groupBy("insight_type")
-        .agg(F.map_from_entries(F.collect_list(F.struct("lo", "_t"))).alias("_at"))
-    )
-    places = F.sequence(F.lit(-1), F.array_min(F.map_keys("_at")), F.lit(-1))
-    floors = floors.select("insight_type", F.transform(places, lambda u: F.try_element_at("_at", u)).alias("floor"))
-    span = F.sequence(F.col("lo"), F.col("hi"))
-    bounds = F.transform(span, _floor)
-    has_gap = F.exists(bounds, lambda t: t.isNull())
-    keep = F.col("net").isNull() | F.col("floor").isNull() | has_gap | (F.col("net") >= F.array_min(bounds))
-    return stretches.join(F.broadcast(floors), "insight_type", "left").where(keep)
+    dates = np.array(sorted(row[0] for row in facts.select("trade_date").distinct().collect()), "datetime64[D]")
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield from _best_pairs(pa.Table.from_batches(held), dates, lists, top_n)
+
+    net = facts.select("symbol", "broker_code", "trade_date", (F.col("netval") * 10000).cast("bigint").alias("net"))
+    found = by_pair(net).mapInArrow(best, "insight_type string, since date, insight_date date, symbol string, broker_code string, net bigint")
+    order = Window.partitionBy("insight_date", "insight_type").orderBy(F.desc_nulls_first("net"), "symbol", "broker_code")
+    ranking = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= top_n).drop("net", "place")
+    ranking = F.broadcast(store.stage(ranking, "ranking"))
+    summed = facts.join(ranking, ["symbol", "broker_code"]).where("trade_date BETWEEN since AND insight_date")
+    state = fact_state(summed, ("insight_date", "insight_type", "symbol", "broker_code"))
+    return rank_movers(state, ("insight_date", "insight_type"), top_n).select(*INSIGHT_COLUMNS)
 
 
 def newest_insights(history: DataFrame) -> DataFrame:

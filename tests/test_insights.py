@@ -6,7 +6,9 @@ import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import partial
 
+from brokerflow.functions import layout
 from brokerflow.operators import insights, runs
 from brokerflow.sources.store import new_store
 from brokerflow.sources.tables import read_table
@@ -70,3 +72,18 @@ def test_top_movers_is_the_latest_day_of_the_history_lists(spark):
     newest = facts.agg({"trade_date": "max"}).first()[0]
     history = insights.backfill_insights(facts, new_store(spark, "history-test")).where(f"insight_date = DATE'{newest}'").drop("insight_date").collect()
     assert bag(latest) == bag(history)
+
+
+def test_history_keeps_only_the_ranking_on_the_way(spark, small):
+    facts, store = read_table(spark, small, "trade_facts"), new_store(spark, "history-test")
+    assert insights.backfill_insights(facts, store, top_n=3).count() > 0
+    kept = spark.read.parquet(store.path("_staging/*")).count()
+    assert kept <= facts.select("trade_date").distinct().count() * len(LISTS) * 3
+
+
+def test_history_does_not_depend_on_how_pairs_are_blocked(spark, small, monkeypatch):
+    facts = read_table(spark, small, "trade_facts")
+    expected = insights.backfill_insights(facts, new_store(spark, "history-test")).collect()
+    monkeypatch.setattr(layout, "TASK_ROWS", 1000)
+    monkeypatch.setattr(insights, "_best_pairs", partial(insights._best_pairs, block_cells=5000))
+    assert bag(insights.backfill_insights(facts, new_store(spark, "history-test")).collect()) == bag(expected)
