@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerflow.functions.layout import by_pair
 from brokerflow.functions.measures import with_quantity
 from brokerflow.schemas import FACT_KEY
 
@@ -28,7 +29,7 @@ def fifo_profit(facts: DataFrame) -> DataFrame:
     """
     none = F.lit(0).cast(SHARES)
     shares = lambda value, quantity: F.coalesce(F.when(F.col(value) > 0, F.col(quantity)), none).cast(SHARES)
-    rows = with_quantity(facts.select(*FACT_KEY, "bval", "bavg", "sval", "savg").repartition("broker_code", "symbol"))
+    rows = with_quantity(by_pair(facts.select(*FACT_KEY, "bval", "bavg", "sval", "savg")))
     rows = rows.dropDuplicates(list(FACT_KEY)).withColumns({"bought": shares("bval", "bq"), "sold": shares("sval", "sq")})
     pair = Window.partitionBy("broker_code", "symbol")
     up_to = pair.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -13,6 +13,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from brokerflow.functions import layout
 from brokerflow.operators import lots, payloads, versions
 from brokerflow.schemas import FACT_KEY, MEASURES, TRADE_FACTS
 from brokerflow.sources import sinks
@@ -92,6 +93,13 @@ def test_profit_equals_a_loop_over_lots(spark):
         assert found[pair].profit == pytest.approx(float(proceeds - cost), abs=1e-9)
 
 
+def test_profit_is_dealt_to_more_tasks_as_facts_grow(spark, monkeypatch):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    facts = read_table(spark, src, "trade_facts")
+    monkeypatch.setattr(layout, "TASK_ROWS", 200)
+    assert lots.fifo_profit(facts).rdd.getNumPartitions() == -(-facts.count() // 200)
+
+
 def plain_alerts(facts, holidays):
     """Alerts by walking through each pair's trade dates."""
     rows = {tuple(r[:3]): r.netval for r in facts.select(*FACT_KEY, "netval").collect()}
