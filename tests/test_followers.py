@@ -9,6 +9,7 @@ import pytest
 
 from brokerflow.operators import followers, quality
 from brokerflow.schemas import TRADE_FACTS
+from brokerflow.sources.store import new_store
 
 DAYS = [dt.date(2026, 1, 5) + dt.timedelta(days=i) for i in range(5)]
 
@@ -58,3 +59,10 @@ def test_recrawl_changes(spark):
         ("AA", "MORE"): ("added", None, 1),
         ("AA", "GONE"): ("dropped", 1, None),
     }
+
+
+def test_backtest_keeps_only_the_movers_on_the_way(spark):
+    rows = [(b, f"S{i}", d, i + 1, 10, 5) for b in ("A", "B", "C") for i in range(40) for d in DAYS]
+    store = new_store(spark, "backtest")
+    assert followers.follow_movers_backtest(facts_of(spark, rows), store).count() == len(DAYS) - 2
+    assert spark.read.parquet(store.path("_staging/*")).count() == 20 * len(DAYS)
