@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from brokerflow.operators.insights import INSIGHT_COLUMNS
+from brokerflow.operators.rollups import with_share
 from brokerflow.schemas import FACT_KEY, MEASURES, TRADE_FACTS
 from brokerflow.sources.store import TableStore
 
@@ -111,16 +112,23 @@ def publish_rollups(
     ``periods`` lists the computed period labels; files of other periods are
     not touched. A period without rows is emptied. ``grains`` must not read from
     ``store``. With ``keep_stale`` nothing is ever deleted: only keys present in
-    the new result are replaced, as a store that only upserts behaves, and tables
-    are rewritten from a staged copy. A large period is written by several tasks.
+    the new result are replaced, as a store that only upserts behaves. Only the
+    other rows are staged, and pairs are stored with their shares of the stored
+    ticker totals. Kept pairs have kept values, so a symbol's shares may then add
+    up to more than 100. A large period is written by several tasks.
     """
-    for grain, rows in grains.items():
-        name, keys = ROLLUP_TABLES[grain], ["period", *ROLLUP_KEYS[grain]]
+    for grain, name in ROLLUP_TABLES.items():  # tickers before pairs
+        rows, keys = grains[grain], ["period", *ROLLUP_KEYS[grain]]
         if not store.exists(name):
             store.write(rows.repartitionByRange(*keys), name, ["period"])
         elif keep_stale:
-            keep = read_rollup(store, grain).select(*rows.columns).join(rows.select(*keys), keys, "left_anti")
-            store.replace_table(rows.unionByName(keep).repartitionByRange(*keys), name, ["period"])
+            mark = store.staging_mark()
+            kept = read_rollup(store, grain).select(*rows.columns).join(rows.select(*keys), keys, "left_anti")
+            every = rows.unionByName(store.stage(kept, "kept"))
+            if grain == "pair":
+                every = with_share(every.drop("pct_of_symbol_volume"), read_rollup(store, "ticker"))
+            store.write(every.repartitionByRange(*keys), name, ["period"])
+            store.release_staged(mark)
         else:
             stored = read_rollup(store, grain).select("period").distinct().join(periods, "period", "left_semi")
             emptied = stored.join(rows, "period", "left_anti").collect()  # a few labels at most

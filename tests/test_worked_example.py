@@ -16,7 +16,7 @@ from brokerflow.operators.dimensions import broker_dimension
 from brokerflow.plans.refresh import refresh_all
 from brokerflow.schemas import RUN_EVENTS, TRADE_FACTS
 from brokerflow.sources import sinks
-from brokerflow.sources.store import new_store
+from brokerflow.sources.store import TableStore, new_store
 
 FRI, MON = dt.date(2025, 12, 19), dt.date(2025, 12, 22)
 
@@ -130,6 +130,18 @@ def test_refresh_replaces_periods_and_keep_stale_keeps_old_rows(spark, facts, ru
     assert today_stats(stale) == ("2025-12-19 to 2025-12-22", D("260"), D("220"))
 
 
+def test_keeping_old_rows_copies_no_rollup(spark, facts, runs, monkeypatch):
+    store, staged, stage = new_store(spark, "example-stale"), [], TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", lambda self, df, name: staged.append(name) or stage(self, df, name))
+    refresh_all(facts.where(F.col("trade_date") == FRI), runs.where(F.col("crawl_date") == FRI), store, keep_stale=True)
+    refresh_all(facts, runs, store, keep_stale=True)
+    assert staged and not set(staged) & set(sinks.ROLLUP_TABLES.values())
+    whole = {(r.period, r.symbol): r.total_bval + r.total_sval for r in sinks.read_rollup(store, "ticker").collect()}
+    for r in sinks.read_rollup(store, "pair").collect():
+        share = whole[r.period, r.symbol] and 100 * (r.bval_sum + r.sval_sum) / whole[r.period, r.symbol]
+        assert r.pct_of_symbol_volume == (pytest.approx(share, abs=D("0.0001")) if share else None)
+
+
 def test_consistency_audit_flags_periods_after_a_failed_day(spark, facts):
     from brokerflow.operators import quality
     from brokerflow.operators.runs import fold_runs
