@@ -117,8 +117,8 @@ def publish_rollups(
     ticker totals. Kept pairs have kept values, so a symbol's shares may then add
     up to more than 100. A large period is written by several tasks.
     """
-    for grain, name in ROLLUP_TABLES.items():  # tickers before pairs
-        rows, keys = grains[grain], ["period", *ROLLUP_KEYS[grain]]
+    for grain in sorted(grains, key="pair".__eq__):  # pairs need the stored tickers
+        rows, name, keys = grains[grain], ROLLUP_TABLES[grain], ["period", *ROLLUP_KEYS[grain]]
         if not store.exists(name):
             store.write(rows.repartitionByRange(*keys), name, ["period"])
         elif keep_stale:
