@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal as D
+
 import pytest
 from pyspark.sql import functions as F
 
 from brokerflow.operators import payloads, rollups, runs
 from brokerflow.plans import incremental
+from brokerflow.schemas import TRADE_FACTS
 from brokerflow.sources.store import new_store
 from brokerflow.sources.tables import read_table
 
@@ -45,3 +49,22 @@ def test_loads_equal_recomputation(spark, small, monkeypatch):
     stored.load(batch.limit(0), now)
     incremental.load_by_date(stored, batch.where("trade_date > '2026-06-22'"), now)
     check()
+
+
+def test_a_load_writes_what_it_changes(spark):
+    days = [dt.date(2026, 1, 5) + dt.timedelta(days=i) for i in range(3)]
+    made = lambda net, symbols, dates: spark.createDataFrame(
+        [("AA", f"S{i}", d, D(net), D(6), D(1), D(2), D(3), None, None) for i in range(symbols) for d in dates], TRADE_FACTS
+    )
+    log = spark.createDataFrame([], "crawl_date date, status string")
+    store = new_store(spark, "parts")
+    stored = incremental.IncrementalRollups(store, made(5, 40, days), log)
+    written = []
+    for net, symbols in ((7, 1), (8, 40), (9, 1)):
+        stored.load(made(net, symbols, days[2:]), F.lit(NOW).cast("timestamp_ntz"))
+        written.append(store.read(f"pair/load={len(written) + 1}").count())
+        for grain in ("broker", "ticker", "pair") if len(written) > 1 else ():
+            found, expected = stored.rollup(grain), rollups.rollup(stored.facts(), log, grain)
+            assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr), grain
+    # a pair is in two periods; after more changes than rows, the rollups are stored whole again
+    assert written == [2, 80, 80]
