@@ -124,18 +124,23 @@ def test_alerts_follow_the_landings(spark):
     facts, landed = read_table(spark, src, "trade_facts"), read_table(spark, src, "broker_payloads")
     # without these dates, the second of which lands late
     missing = dt.date(2026, 6, 16), dt.date(2026, 3, 3)
-    facts = facts.where(~F.col("trade_date").isin(*missing))
+    conformed = lambda dates: payloads.conform_trades(payloads.validate_trades(payloads.parse_trade_rows(landed.where(F.col("crawl_date").isin(dates)))))
+    # made up for this test: the days around the late date repeat it, so that its landing completes streaks
+    around = dt.date(2026, 3, 2), dt.date(2026, 3, 4)
+    facts = facts.where(~F.col("trade_date").isin(*missing, *around))
+    for day in around:
+        facts = facts.unionByName(conformed(["2026-03-03"]).withColumn("trade_date", F.lit(day)), allowMissingColumns=True)
     holidays = read_table(spark, src, "market_holidays")
     closed = {row[0] for row in holidays.select("holiday_date").collect()}
     folder, store = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_store(spark, "alerts")
+    facts = store.stage(facts.select(*TRADE_FACTS.fieldNames()), "facts")
     dates = ["2026-06-17", "2026-06-18", "2026-06-19", "2026-03-03", "2026-06-18", "2026-06-20"]
     seen = []
     for i, date in enumerate(dates):
         _land(landed.where(F.col("crawl_date") == date), folder, f"landed-{i}")
         alerts.run_flow_alerts(spark, folder, store, store.path("_checkpoint"), facts, holidays)
         if i in (1, 2, 3, 5):
-            batch = payloads.conform_trades(payloads.validate_trades(payloads.parse_trade_rows(landed.where(F.col("crawl_date").isin(dates[: i + 1])))))
-            merged = sinks.merge_facts(facts, batch, F.lit(None).cast("timestamp_ntz"))
+            merged = sinks.merge_facts(facts, conformed(dates[: i + 1]), F.lit(None).cast("timestamp_ntz"))
             found = [tuple(row) for row in alerts.read_alerts(store).collect()]
             assert len(found) == len(set(found)) and set(found) == plain_alerts(merged, closed)
             seen.append(set(found))
